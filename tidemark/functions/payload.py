@@ -73,6 +73,31 @@ def payload_status(value: Column, text: Column, good: Column) -> Column:
     )
 
 
+# An escaped UTF-16 surrogate pair, as Spark writes characters beyond the
+# Basic Multilingual Plane inside the JSON text of a nested value.
+_SURROGATE_PAIR = r"\\u(D[89AB][0-9A-F]{2})\\u(D[C-F][0-9A-F]{2})"
+
+
+def _unescape_surrogates(col: Column) -> Column:
+    """Write escaped surrogate pairs in nested JSON text as the characters.
+
+    Nested values are returned as compact JSON text with non-ASCII
+    characters kept as they are; only pairs beyond the BMP come back
+    escaped, so they are decoded from their UTF-16 code units.
+    """
+    pattern = F.lit(_SURROGATE_PAIR)
+    parts = F.split(col, _SURROGATE_PAIR)
+    chars = F.transform(
+        F.regexp_extract_all(col, pattern, F.lit(0)),
+        lambda m: F.decode(F.unhex(F.regexp_replace(m, r"\\u", "")), "UTF-16BE"),
+    )
+    joined = F.array_join(
+        F.zip_with(parts, F.concat(chars, F.array(F.lit(""))), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))),
+        "",
+    )
+    return F.when(F.regexp_like(col, pattern), joined).otherwise(col)
+
+
 def with_message(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``text`` (decoded value), ``good`` and the fields id, msg, timestamp.
 
@@ -84,7 +109,7 @@ def with_message(df: DataFrame, value_col: str = "value") -> DataFrame:
     good = is_json_object(F.col("text"), F.col("_parsed"))
     out = out.withColumn("good", good)
     for name in ("id", "msg", "timestamp"):
-        out = out.withColumn(name, F.when(F.col("good"), F.col("_parsed")[name]))
+        out = out.withColumn(name, F.when(F.col("good"), _unescape_surrogates(F.col("_parsed")[name])))
     return out.drop("_parsed")
 
 

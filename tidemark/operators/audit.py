@@ -34,9 +34,11 @@ def record_coverage(points: DataFrame, ranges: DataFrame, keys: list[str],
     ``from_offset`` and ``until_offset``.
     """
     unb = Window.unboundedPreceding
-    ev = ranges.select(*keys, F.col("from_offset").alias("pos"), F.lit(1).alias("d")).unionByName(
-        ranges.select(*keys, F.col("until_offset").alias("pos"), F.lit(-1).alias("d"))
-    )
+    ends = F.explode(F.array(
+        F.struct(F.col("from_offset").alias("pos"), F.lit(1).alias("d")),
+        F.struct(F.col("until_offset").alias("pos"), F.lit(-1).alias("d")),
+    )).alias("e")
+    ev = ranges.select(*keys, ends).select(*keys, "e.pos", "e.d")
     ev = ev.groupBy(*keys, "pos").agg(F.sum("d").alias("d"))
     w = Window.partitionBy(*keys).orderBy("pos")
     steps = ev.select(
@@ -50,13 +52,17 @@ def record_coverage(points: DataFrame, ranges: DataFrame, keys: list[str],
         F.greatest("pos", "lo_b").alias("lo"),
         F.least(F.coalesce(F.col("next"), F.col("hi_b") + 1), F.col("hi_b") + 1).alias("hi"),
     ).where(F.col("lo") < F.col("hi"))
+    # A step is marked where it starts and at every chunk start it spans,
+    # so each chunk's window sees the coverage in force at its start.
     first_c = floor_div(F.col("lo"), chunk) + 1
     last_c = floor_div(F.col("hi") - 1, chunk)
-    heads = st.where(first_c <= last_c).select(
-        *keys, "cov", F.explode(F.sequence(first_c, last_c)).alias("c")
-    ).select(*keys, "c", (F.col("c") * chunk).alias("pos"), "cov")
-    starts = st.select(*keys, floor_div(F.col("lo"), chunk).alias("c"), F.col("lo").alias("pos"), "cov")
-    marks = heads.unionByName(starts).withColumn("is_pt", F.lit(0))
+    inner_starts = F.when(
+        first_c <= last_c, F.transform(F.sequence(first_c, last_c), lambda c: c * chunk)
+    ).otherwise(F.array().cast("array<bigint>"))
+    at = F.explode(F.concat(F.array(F.col("lo")), inner_starts)).alias("pos")
+    marks = st.select(*keys, "cov", at).select(
+        *keys, floor_div(F.col("pos"), chunk).alias("c"), "pos", "cov", F.lit(0).alias("is_pt")
+    )
     pts = points.select(
         *keys, floor_div(F.col("offset"), chunk).alias("c"), F.col("offset").alias("pos"),
         F.lit(None).cast("bigint").alias("cov"), F.lit(1).alias("is_pt"),
