@@ -25,7 +25,7 @@ _JSON_OPTIONS = {
 }
 
 # JSON allows only these four white-space characters around a value.
-_ENDS_WITH_OBJECT = r"\}[ \t\n\r]*\z"
+_JSON_SPACE = " \t\n\r"
 _BLANK = r"^[ \t\n\r\f\u000B]*\z"
 
 # Message time: exactly 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd HH:mm:ss.SSS'.
@@ -53,7 +53,7 @@ def is_json_object(text: Column, parsed: Column) -> Column:
         text.isNotNull()
         & parsed.isNotNull()
         & parsed[_CORRUPT].isNull()
-        & F.regexp_like(text, F.lit(_ENDS_WITH_OBJECT)),
+        & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}"),
         F.lit(False),
     )
 
@@ -95,7 +95,7 @@ def _unescape_surrogates(col: Column) -> Column:
         F.zip_with(parts, F.concat(chars, F.array(F.lit(""))), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))),
         "",
     )
-    return F.when(F.regexp_like(col, pattern), joined).otherwise(col)
+    return F.when((F.instr(col, "\\uD") > 0) & F.regexp_like(col, pattern), joined).otherwise(col)
 
 
 def with_message(df: DataFrame, value_col: str = "value") -> DataFrame:

@@ -40,7 +40,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data set folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name == "log_records" else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over all cores before CPU-heavy parsing.
+
+    A log split into fewer input partitions than the session's default
+    parallelism (a single large row group, say) would otherwise be parsed
+    by few tasks. Large logs arrive in many splits and pass unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 class Tables:
