@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import bounded_broadcast
 from tidemark.functions.payload import (
     decode_utf8,
     has_invalid_utf8,
@@ -28,7 +29,10 @@ def distinct_records(df: DataFrame, *cols: str | Column) -> DataFrame:
     record share all columns, so which copy survives does not matter.
     """
     keep = [F.col(c) if isinstance(c, str) else c for c in cols]
-    return df.select(*[F.col(c) for c in RECORD_KEY], *keep).dropDuplicates(RECORD_KEY)
+    # Copies agree in every column, so a distinct over the projection is the
+    # same as one row per coordinate; it plans as a hash aggregate with
+    # map-side combining rather than a sort of the whole log.
+    return df.select(*[F.col(c) for c in RECORD_KEY], *keep).distinct()
 
 
 def messages(log: DataFrame, *cols: str | Column) -> DataFrame:
@@ -54,7 +58,7 @@ def drop_replays(log: DataFrame) -> DataFrame:
     Redelivered copies of a record (the same coordinates exported twice)
     collapse to one; messages re-sent at a new offset are other records.
     """
-    return log.dropDuplicates(RECORD_KEY)
+    return log.distinct()
 
 
 def duplicate_log_rows(log: DataFrame) -> DataFrame:
@@ -78,16 +82,16 @@ def dedupe_messages(log: DataFrame) -> DataFrame:
         *RECORD_KEY, "value", "arrival_ts",
         F.xxhash64("value").alias("vh"), F.length("value").alias("vlen"),
     )
-    narrow = base.select(*RECORD_KEY, "vh", "vlen").dropDuplicates(RECORD_KEY)
+    narrow = base.select(*RECORD_KEY, "vh", "vlen").distinct()
     candidates = (
         narrow.groupBy("topic", "vh", "vlen")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= 2)
         .select("topic", "vh", "vlen")
     )
-    picked = base.join(candidates, ["topic", "vh", "vlen"], "left_semi")
+    picked = base.join(bounded_broadcast(candidates), ["topic", "vh", "vlen"], "left_semi")
     return (
-        picked.dropDuplicates(RECORD_KEY)
+        picked.distinct()
         .groupBy("topic", "value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
