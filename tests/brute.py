@@ -281,3 +281,42 @@ def audit_minute_counts(log, config):
             if lost or dup:
                 out[(t, i, x * w * 1000)] = (len(tss), d, exp, lost, dup)
     return out
+
+
+def ledger_compaction(commits):
+    per = collections.defaultdict(list)
+    for c in ledger_rows(commits, seeds=False):
+        if c["until_offset"] > c["from_offset"]:
+            per[(c["group_id"], c["topic"], c["partition"])].append((c["from_offset"], c["until_offset"]))
+    out = {}
+    for k, rs in per.items():
+        rs.sort()
+        lo, hi, n = rs[0][0], rs[0][1], 1
+        for a, b in rs[1:]:
+            if a <= hi:
+                hi, n = max(hi, b), n + 1
+            else:
+                out[(*k, lo)] = (hi, n)
+                lo, hi, n = a, b, 1
+        out[(*k, lo)] = (hi, n)
+    return out
+
+
+def catchup_plan(log, commits, subs, config, size=1000):
+    parts = configured(subs, config)
+    last = latest(commits)
+    offs = collections.defaultdict(set)
+    for r in log:
+        offs[(r["topic"], r["partition"])].add(r["offset"])
+    out = {}
+    for g, t, p in parts:
+        if not offs[(t, p)]:
+            continue
+        nxt = last[(g, t, p)]["until_offset"] if (g, t, p) in last else 0
+        start, end = max(nxt, min(offs[(t, p)])), max(offs[(t, p)]) + 1
+        k = 0
+        while start + size * k < end:
+            a, b = start + size * k, min(start + size * (k + 1), end)
+            out[(g, t, p, k)] = (a, b, sum(1 for o in offs[(t, p)] if a <= o < b))
+            k += 1
+    return out

@@ -132,3 +132,16 @@ def test_minute_strings_do_not_depend_on_session_zone(spark, data_dir):
 @pytest.mark.parametrize("name", ["hot_keys_top_k", "approx_heavy_keys", "partition_skew"])
 def test_key_profiles_run(spark, data_dir, name):
     assert getattr(reports, name)(spark, data_dir).count() >= 0
+
+
+def test_ledger_compaction(spark, data_dir):
+    from tidemark.plans import jobs
+    got = {(r.group_id, r.topic, r.partition, r.from_offset): (r.until_offset, r.ranges)
+           for r in jobs.ledger_compaction(spark, data_dir).collect()}
+    assert got == brute.ledger_compaction(brute.load(data_dir, "offset_commits"))
+
+
+def test_catchup_plan(spark, data_dir):
+    got = {(r.group_id, r.topic, r.partition, r.batch_no): (r.from_offset, r.until_offset, r.records)
+           for r in reports.catchup_plan(spark, data_dir).collect()}
+    assert got == brute.catchup_plan(_log(data_dir), *_ledger(data_dir))

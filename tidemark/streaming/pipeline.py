@@ -34,7 +34,7 @@ from tidemark.operators.ledger import (
     register_topics,
     seed_rows,
 )
-from tidemark.operators.records import RECORD_KEY, split_quarantine
+from tidemark.operators.records import split_quarantine
 from tidemark.sources.tables import LOG_COLUMNS, read_log_stream
 from tidemark.streaming.ledger_store import LedgerStore
 from tidemark.workdir import path_exists
@@ -112,7 +112,7 @@ class ResumablePipeline:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.dropDuplicates(["group_id", *RECORD_KEY]).persist()
+        rows = batch.distinct().persist()
         try:
             good, bad = split_quarantine(rows)
             tagged = F.lit(batch_id).cast("bigint")
