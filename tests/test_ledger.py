@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.ledger_sql import LEDGER_SQL
+from tidemark.sql import ORACLE_SQL
 from tidemark.operators import ledger
 from tidemark.plans import jobs, reports
 
@@ -23,11 +24,12 @@ def _norm(rows):
                   for r in rows)
 
 
-@pytest.mark.parametrize("name", ["latest_offsets", "resume_positions", "audit_offset_continuity", "export_offsets"])
-def test_ledger_report_matches_sql(spark, data_dir, name):
+@pytest.mark.parametrize("name", ["latest_offsets", "resume_positions", "audit_offset_continuity", "export_offsets",
+                                  "duplicate_log_rows", "log_offset_gaps"])
+def test_report_matches_sql(spark, data_dir, name):
     df = getattr(reports, name)(spark, data_dir)
     got = [tuple(r) for r in df.collect()]
-    want = _duck(data_dir, LEDGER_SQL[name])
+    want = _duck(data_dir, ORACLE_SQL[name])
     assert _norm(got) == _norm(want)
 
 

@@ -7,5 +7,6 @@ own names and states a report's result independently of the Spark plan.
 from __future__ import annotations
 
 from tidemark.operators.ledger_sql import LEDGER_SQL
+from tidemark.operators.records_sql import RECORDS_SQL
 
-ORACLE_SQL: dict[str, str] = dict(LEDGER_SQL)
+ORACLE_SQL: dict[str, str] = {**LEDGER_SQL, **RECORDS_SQL}
