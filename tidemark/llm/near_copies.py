@@ -22,8 +22,9 @@ from tidemark.llm.word_hashes import hash_runs, mixed, texts_of_words
 
 #: 32 bands of 5: two sets of similarity 0.75 share no band in 2 of 10,000 cases, of 0.8 in 3 of 1,000,000.
 BANDS, ROWS = 32, 5
-#: Stars of one bucket name; different centres catch links that one centre would miss.
-CENTRES = 4
+#: A bucket has two stars: around its smallest id, mostly the original of edited copies, and around
+#: a drawn document, so that copies that resemble only each other meet too. Bands share so many draws.
+DRAWS = 2
 
 
 def shingle_set(words: np.ndarray, length: int = 5) -> np.ndarray:
@@ -101,11 +102,13 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"))
 
     member = distinct.select("id", "n_shingles", F.posexplode("buckets").alias("band", "bucket"))
-    centre = member.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("id", F.col("band") % CENTRES).alias("draw"), "id", "n_shingles")).alias("centre"),
+    drawn = F.struct(F.xxhash64("id", F.col("band") % DRAWS), "id", "n_shingles")
+    stars = member.groupBy("bucket").agg(
+        F.min(F.struct("id", "n_shingles")).alias("first"), F.min(drawn).alias("drawn"),
         F.count("*").alias("members")).where("members > 1")
+    centre = F.explode(F.array("first", F.struct("drawn.id", "drawn.n_shingles"))).alias("centre")
     pairs = (
-        member.join(centre, "bucket").where("id <> centre.id")
+        member.join(stars, "bucket").select("id", "n_shingles", centre).where("id <> centre.id")
         .where(f"100 * least(n_shingles, centre.n_shingles) >= {percent} * greatest(n_shingles, centre.n_shingles)")
         .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
     )
