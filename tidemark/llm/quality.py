@@ -110,4 +110,6 @@ def judge_quality(docs: DataFrame, text_col: str = "text", rules: list[Rule] | N
     for rule in cheapest_first(docs, text_col, rules, sample_rows):
         df = rule.measure(df, text_col, rule.name, F.lit(True) if measure_all else F.col("rejected_by").isNull())
         df = df.withColumn("rejected_by", F.coalesce("rejected_by", F.when(rule.rejects, F.lit(rule.name))))
-    return df
+    # A filter on an exploded column stays above the measures; pushed below, it would repeat them many times over.
+    verdict = F.explode(F.array("rejected_by")).alias("rejected_by")
+    return df.select(*(c for c in df.columns if c != "rejected_by"), verdict)

@@ -54,7 +54,8 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of secrets in every document, counted by fixed pattern, with a digest of the fixed ones."""
     spans = scan_secrets(table(spark, data_dir, "documents"))
     fixed = F.filter("spans", lambda span: span.kind != "value")
-    counts = [F.size(F.filter("spans", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("spans", lambda span: span.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in ("assign", "access", "hex")]
     return spans.select("doc_id", *counts, F.sha2(span_list(fixed), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"))
