@@ -68,11 +68,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "source", "size_class",
         F.ceil(F.col("_rows") / F.greatest(F.lit(100.0), F.sqrt(F.sum("_rows").over(in_source)))).alias("_parts"))
 
+    chunk = ["source", "size_class", "part"]
     dealt = sizes.join(parts, ["source", "size_class"]).withColumn(
         "part", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("_parts"))).drop("_parts")
-    chunk = ["source", "size_class", "part"]
     starts = dealt.groupBy(*chunk).agg(F.count("*").alias("_rows")).select(
         *chunk, (F.sum("_rows").over(in_source.orderBy("size_class", "part")) - F.col("_rows")).alias("_start"))
+    dealt = dealt.repartition(*chunk)  # else the join's coarser partitions serve, which hold all parts of a class
     place = F.row_number().over(Window.partitionBy(*chunk).orderBy("size", "id"))
     placed = dealt.withColumn("_place", place).join(starts, chunk).join(targets, "source")
 
