@@ -42,7 +42,7 @@ def test_minute_publish_survives_a_crash_between_output_and_commit(spark, data_r
     crashed = {"done": False}
 
     def crash_once(batch_id):
-        if batch_id == 1 and not crashed["done"]:
+        if batch_id == 0 and not crashed["done"]:
             crashed["done"] = True
             raise InjectedCrash("stop after output, before commit")
 
@@ -71,3 +71,16 @@ def test_windowed_count_job_counts_resumed_records(spark, data_root):
     n = rows.select("group_id", "topic", "partition", "offset").distinct().join(
         good.select("topic", "partition", "offset"), ["topic", "partition", "offset"]).count()
     assert got.agg(F.sum("count")).first()[0] == 6 * n
+
+
+def test_a_log_exported_twice_counts_once(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    twice = _split_log(spark, data_dir)
+    log = spark.read.parquet(f"{data_dir}/log_records.parquet").select(*LOG_COLUMNS)
+    log.coalesce(1).write.mode("append").parquet(f"{twice}/log_records.parquet")
+    once = sorted(tuple(r) for r in jobs.minute_count_publish_job(spark, data_dir).collect())
+    assert once and sorted(tuple(r) for r in jobs.minute_count_publish_job(spark, twice).collect()) == once
+    # The second run starts where the first one's ledger ends, so nothing is left to count.
+    work = tempfile.mkdtemp(prefix="tidemark-twice-")
+    jobs.run_minute_count_publish_job(spark, twice, work)
+    assert sorted(tuple(r) for r in jobs.run_minute_count_publish_job(spark, twice, work).collect()) == once

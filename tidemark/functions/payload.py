@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 MESSAGE_SCHEMA = "id string, msg string, timestamp string"
 """The fixed message schema: three strings, matched by exact field name."""
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = f"{MESSAGE_SCHEMA}, {_CORRUPT} string"
+# The payload is parsed inside [...] of a larger object. Text after the first
+# value then breaks that object or adds an element, so it can't go unnoticed.
+_PARSE_SCHEMA = "payload array<struct<id: string, msg: string, timestamp: string>>, closed int"
 
 # Strict JSON: single-quoted strings are not JSON. Non-string field values
 # are kept as their compact JSON text by the string-typed schema.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
 
-# JSON allows only these four white-space characters around a value.
-_JSON_SPACE = " \t\n\r"
+# Only text with such a part could close the array and go on as a field of the outer object.
+_LEAVES_ARRAY = r"\]\s*,\s*\""
 _BLANK = r"^[ \t\n\r\f\u000B]*\z"
 
 # Message time: exactly 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-dd HH:mm:ss.SSS'.
@@ -43,19 +44,26 @@ def has_invalid_utf8(col: Column) -> Column:
 
 
 def parse_message(text: Column) -> Column:
-    """Parse decoded text with the message schema plus a corrupt-record field."""
-    return F.from_json(text, _PARSE_SCHEMA, _JSON_OPTIONS)
+    """Parse decoded text as the one element of ``payload``; ``closed`` is 1 if nothing follows it."""
+    return F.from_json(F.concat(F.lit('{"payload":['), text, F.lit('],"closed":1}')), _PARSE_SCHEMA, _JSON_OPTIONS)
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True if ``text`` is one JSON value of any kind with nothing after it.
+
+    Inside an array a second value would be a second element; inside an
+    object text that closes the array would lose the closing field.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _JSON_OPTIONS)
+    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"closed":1}')), "value string, closed int", _JSON_OPTIONS)
+    return F.coalesce((F.size(items) == 1) & (field["closed"] == 1), F.lit(False))
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True if ``text`` is exactly one JSON object (nothing after it)."""
-    return F.coalesce(
-        text.isNotNull()
-        & parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}"),
-        F.lit(False),
-    )
+    one = (parsed["closed"] == 1) & (F.size(parsed["payload"]) == 1) & parsed["payload"][0].isNotNull()
+    inside = F.when(F.regexp_like(text, F.lit(_LEAVES_ARRAY)), is_one_json_value(text)).otherwise(F.lit(True))
+    return F.coalesce(one & F.ltrim(text, F.lit(" \t\n\r")).startswith("{") & inside, F.lit(False))
 
 
 def payload_status(value: Column, text: Column, good: Column) -> Column:
@@ -68,7 +76,7 @@ def payload_status(value: Column, text: Column, good: Column) -> Column:
         F.when(value.isNull(), F.lit("null"))
         .when(F.regexp_like(text, F.lit(_BLANK)), F.lit("empty"))
         .when(good, F.lit("ok"))
-        .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
+        .when(is_one_json_value(text), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
 
@@ -95,7 +103,8 @@ def _unescape_surrogates(col: Column) -> Column:
         F.zip_with(parts, F.concat(chars, F.array(F.lit(""))), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))),
         "",
     )
-    return F.when((F.instr(col, "\\uD") > 0) & F.regexp_like(col, pattern), joined).otherwise(col)
+    nested = F.regexp_like(col, F.lit(r"^[\[{]")) & (F.instr(col, "\\uD") > 0)
+    return F.when(nested & F.regexp_like(col, pattern), joined).otherwise(col)
 
 
 def with_message(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -109,7 +118,7 @@ def with_message(df: DataFrame, value_col: str = "value") -> DataFrame:
     good = is_json_object(F.col("text"), F.col("_parsed"))
     out = out.withColumn("good", good)
     for name in ("id", "msg", "timestamp"):
-        out = out.withColumn(name, F.when(F.col("good"), _unescape_surrogates(F.col("_parsed")[name])))
+        out = out.withColumn(name, F.when(F.col("good"), _unescape_surrogates(F.col("_parsed")["payload"][0][name])))
     return out.drop("_parsed")
 
 

@@ -238,15 +238,15 @@ def partition_count_drift(log: DataFrame, topic_config: DataFrame) -> DataFrame:
     )
 
 
-def volume_anomaly_minutes(log: DataFrame, threshold: float = 4.0, min_minutes: int = 10) -> DataFrame:
+def volume_anomaly_minutes(log: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Arrival minutes whose volume falls far below or above the topic's norm.
 
     Each topic's per-minute record counts, silent minutes included as 0
     between its first and last minute, give a robust norm: the median and
     the median absolute deviation (MAD, floored at 1 and at 10% of the
     median). A minute is flagged 'low' or 'high' when it lies more than
-    ``threshold`` scaled MADs from the median; topics with fewer than
-    ``min_minutes`` minutes have no norm and are not judged.
+    ``threshold`` scaled MADs from the median. The floors keep the norm of a
+    topic with few minutes wide, so every topic is judged.
     """
     per = (
         distinct_records(log, _minute_index("arrival_ts").alias("m"))
@@ -258,14 +258,12 @@ def volume_anomaly_minutes(log: DataFrame, threshold: float = 4.0, min_minutes:
     full = spine.join(per, ["topic", "m"], "left").fillna(0, ["records"])
     med = full.groupBy("topic").agg(
         F.percentile_approx("records", 0.5, QUANTILE_ACCURACY).alias("median"),
-        F.count(F.lit(1)).alias("minutes"),
     )
     dev = full.join(med, "topic").withColumn("absdev", F.abs(F.col("records") - F.col("median")))
     mad = dev.groupBy("topic").agg(F.percentile_approx("absdev", 0.5, QUANTILE_ACCURACY).alias("mad"))
     scale = F.greatest(F.col("mad") * 1.4826, F.lit(1.0), F.col("median") * 0.1)
     judged = (
         dev.join(mad, "topic")
-        .where(F.col("minutes") >= min_minutes)
         .withColumn("low_bound", F.col("median") - F.lit(threshold) * scale)
         .withColumn("high_bound", F.col("median") + F.lit(threshold) * scale)
     )

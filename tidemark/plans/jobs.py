@@ -98,7 +98,8 @@ def publish_minute_counts(spark: SparkSession, pipe: ResumablePipeline, topics_p
     )
     (recs.repartition("group_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("group_id").parquet(topics_path))
-    return spark.read.parquet(topics_path).select("group_id", "key", "value")
+    published = spark.read.schema("key string, value string, group_id string").parquet(topics_path)
+    return published.select("group_id", "key", "value")
 
 
 def run_minute_count_publish_job(spark: SparkSession, data_dir: str, work: str, **kw) -> DataFrame:
@@ -138,7 +139,7 @@ def custom_batch_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streaming counts --------------------------------------------------------
 
-def _log_stream(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def _log_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     return read_log_stream(spark, table_path(data_dir, "log_records"), max_files)
 
 

@@ -40,12 +40,6 @@ def scan_from_offsets(log: DataFrame, commits: DataFrame, subscriptions: DataFra
     return joined.where(F.col("offset") >= F.col("next_offset")).select("group_id", *LOG_COLUMNS)
 
 
-def scan_configured(log: DataFrame, subscriptions: DataFrame, topic_config: DataFrame) -> DataFrame:
-    """Records of each group's configured partitions, with ``group_id``."""
-    parts = configured_partitions(subscriptions, topic_config)
-    return log.join(bounded_broadcast(parts), ["topic", "partition"]).select("group_id", *LOG_COLUMNS)
-
-
 def kafka_options(bootstrap_servers: str, topics: list[str], starting_offsets: str | None = None,
                   max_offsets_per_trigger: int | None = None) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` that resume from stored positions.

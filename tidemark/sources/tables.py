@@ -40,21 +40,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data set folder."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df) if name == "log_records" else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split scan over all cores before CPU-heavy parsing.
-
-    A log split into fewer input partitions than the session's default
-    parallelism (a single large row group, say) would otherwise be parsed
-    by few tasks. Large logs arrive in many splits and pass unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 class Tables:
@@ -70,8 +56,8 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The log table at ``path`` as a file stream, one file per trigger by default.
+def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The log table at ``path`` as a file stream; all new files make one batch, unless limited.
 
     A table stored as a folder is watched as a whole; a table stored as one
     file is read from its folder with a file-name filter, since a file
@@ -79,7 +65,9 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     """
     from tidemark.workdir import is_dir
 
-    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_dir(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)

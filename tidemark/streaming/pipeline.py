@@ -4,7 +4,8 @@ Each consumer group reads its configured partitions as a stream, starting
 at the end of its last committed range (never at the range's size). For
 every micro-batch ``foreachBatch``:
 
-1. drops exported copies of a record and sets aside bad payloads, with their
+1. saves the positions it starts from, drops copies of records and records
+   before those positions, and sets aside bad payloads, with their
    coordinates, in the quarantine table;
 2. applies the user's transform to the batch's parsed messages and
    overwrites that batch's output folder;
@@ -25,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.payload import with_message
+from tidemark.functions.payload import MESSAGE_SCHEMA, with_message
 from tidemark.operators.joins import bounded_broadcast
 from tidemark.operators.ledger import (
     PARTITION_KEY,
@@ -35,7 +36,7 @@ from tidemark.operators.ledger import (
     seed_rows,
 )
 from tidemark.operators.records import split_quarantine
-from tidemark.sources.tables import LOG_COLUMNS, read_log_stream
+from tidemark.sources.tables import LOG_COLUMNS, LOG_SCHEMA, read_log_stream
 from tidemark.streaming.ledger_store import LedgerStore
 from tidemark.workdir import path_exists
 
@@ -54,7 +55,7 @@ class ResumablePipeline:
 
     def __init__(self, spark: SparkSession, log_path: str, ledger: LedgerStore,
                  subscriptions: DataFrame, topic_config: DataFrame, work_dir: str,
-                 transform: BatchTransform, max_files_per_trigger: int = 1,
+                 transform: BatchTransform, max_files_per_trigger: int | None = None,
                  after_output: Callable[[int], None] | None = None):
         self.spark = spark
         self.log_path = log_path
@@ -70,6 +71,7 @@ class ResumablePipeline:
         self.quarantine_path = f"{self.work_dir}/quarantine"
         self.runs_path = f"{self.work_dir}/runs"
         self.start_path = f"{self.work_dir}/start_positions"
+        self.batch_starts = f"{self.work_dir}/batch_starts"
 
     # -- start-up -----------------------------------------------------------
 
@@ -111,8 +113,9 @@ class ResumablePipeline:
     # -- per batch ----------------------------------------------------------
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.distinct().persist()
+        starts = self._batch_start(batch_id)
+        fresh = batch.join(bounded_broadcast(starts), PARTITION_KEY).where(F.col("offset") >= F.col("next_offset"))
+        rows = fresh.select(batch.columns).distinct().persist()
         try:
             good, bad = split_quarantine(rows)
             tagged = F.lit(batch_id).cast("bigint")
@@ -125,14 +128,23 @@ class ResumablePipeline:
              .partitionBy("run_id", "batch_id").parquet(self.output_path))
             if self.after_output is not None:
                 self.after_output(batch_id)
-            self._commit(rows, batch_id, spark)
+            self._commit(rows, starts, batch_id)
         finally:
             rows.unpersist()
 
-    def _commit(self, rows: DataFrame, batch_id: int, spark: SparkSession) -> None:
+    def _batch_start(self, batch_id: int) -> DataFrame:
+        """Positions before the batch, saved first, so a re-run takes and commits the same ranges.
+
+        A copy of a record that comes in a later batch lies before them and is not counted again.
+        """
+        path = f"{self.batch_starts}/{batch_id}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            self.positions().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _commit(self, rows: DataFrame, pos: DataFrame, batch_id: int) -> None:
         """One range per configured partition; idle partitions get an empty one."""
         seen = rows.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("top"))
-        pos = self.positions()
         now = F.current_timestamp()
         ranges = (
             pos.join(seen, PARTITION_KEY, "left")
@@ -170,8 +182,11 @@ class ResumablePipeline:
 
     def committed_output(self) -> DataFrame:
         """Output rows of the batches the ledger lists as committed."""
+        fields = f"group_id string, {LOG_SCHEMA}, {MESSAGE_SCHEMA}"
+        columns = self.transform(self.spark.createDataFrame([], fields)).schema
+        schema = columns.add("run_id", "integer").add("batch_id", "long")
         if not path_exists(self.spark, self.output_path):
-            return None
-        out = self.spark.read.parquet(self.output_path)
+            return self.spark.createDataFrame([], schema)
+        out = self.spark.read.schema(schema).parquet(self.output_path)
         done = self.ledger.committed_batches()
         return out.join(done, ["group_id", "run_id", "batch_id"], "left_semi")
