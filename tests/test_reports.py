@@ -40,6 +40,15 @@ def test_windowed_counts(spark, data_dir):
     assert sum(got.values()) == 6 * sum(brute.count_by_timestamp(_log(data_dir)).values())
 
 
+def test_windowed_counts_by_topic(spark, data_dir):
+    got = {(r.topic, r.batch_time_ms, r.timestamp): r["count"] for r in reports.windowed_counts_by_topic(spark, data_dir).collect()}
+    log = _log(data_dir)
+    topics = {r["topic"] for r in log}
+    want = {(topic, *key): n for topic in topics
+            for key, n in brute.windowed_counts([r for r in log if r["topic"] == topic]).items()}
+    assert got == want
+
+
 def test_parse_messages(spark, data_dir):
     got = {(r.topic, r.partition, r.offset): (r.good, r.id, r.msg, r.timestamp)
            for r in reports.parse_messages(spark, data_dir).collect()}

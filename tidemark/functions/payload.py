@@ -114,7 +114,9 @@ def with_message(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     text = decode_utf8(F.col(value_col))
     parsed = parse_message(F.col("text"))
-    out = df.withColumn("text", text).withColumn("_parsed", parsed)
+    # An exploded column is computed once; as a plain one it would be parsed again for each field and filter.
+    out = df.withColumn("text", text)
+    out = out.select("*", F.explode(F.array(parsed)).alias("_parsed"))
     good = is_json_object(F.col("text"), F.col("_parsed"))
     out = out.withColumn("good", good)
     for name in ("id", "msg", "timestamp"):

@@ -23,7 +23,7 @@ DISTINCT_RSD = 0.01
 
 def count_by_timestamp(log: DataFrame) -> DataFrame:
     """Messages per raw timestamp string across all topics (null is a group)."""
-    good = messages(log).where(F.col("good"))
+    good = messages(log, "timestamp").where(F.col("good"))
     return good.groupBy("timestamp").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -36,20 +36,19 @@ def distinct_records(df: DataFrame, *cols: str | Column) -> DataFrame:
 
 
 def messages(log: DataFrame, *cols: str | Column) -> DataFrame:
-    """Distinct records with ``good``, ``id``, ``msg``, ``timestamp`` and ``cols``.
+    """Distinct records with ``good`` and ``cols``, message fields included.
 
-    Only the message fields asked for downstream survive column pruning, and
-    the JSON parse happens before the shuffle that drops copies.
+    The shuffle that drops copies carries all of ``cols``, so a report names
+    only what it needs; message texts run to several KB.
     """
-    parsed = with_message(log)
-    return distinct_records(parsed, "good", "id", "msg", "timestamp", *cols)
+    return distinct_records(with_message(log), "good", *cols)
 
 
 def timed_messages(log: DataFrame, *cols: str | Column) -> DataFrame:
     """Good messages that carry a valid message time ``mt`` (UTC instant)."""
     parsed = with_message(log).where(F.col("good"))
     parsed = parsed.withColumn("mt", message_time(F.col("timestamp"))).where(F.col("mt").isNotNull())
-    return distinct_records(parsed, "id", "msg", "timestamp", "mt", *cols)
+    return distinct_records(parsed, "id", "timestamp", "mt", *cols)
 
 
 def drop_replays(log: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def decode_values(log: DataFrame) -> DataFrame:
 
 def parse_messages(log: DataFrame) -> DataFrame:
     """id, msg and timestamp of each payload, and whether it is one JSON object."""
-    return messages(log).select(*RECORD_KEY, "good", "id", "msg", "timestamp")
+    return messages(log, "id", "msg", "timestamp").select(*RECORD_KEY, "good", "id", "msg", "timestamp")
 
 
 def with_status(log: DataFrame) -> DataFrame:

@@ -62,11 +62,18 @@ def windowed_counts(log: DataFrame) -> DataFrame:
     is a group). Summed over batch times the counts are six times the
     messages counted, since the window slides by the batch.
     """
-    good = messages(log, "arrival_ts").where(F.col("good"))
+    good = messages(log, "timestamp", "arrival_ts").where(F.col("good"))
     counts = slice_counts(good, ["timestamp"])
     return windows_from_slices(counts, ["timestamp"]).select("batch_time_ms", "timestamp", "count")
 
 
+def windowed_counts_by_topic(log: DataFrame) -> DataFrame:
+    """The same counts for each topic by itself, to tell a hot topic apart."""
+    good = messages(log, "timestamp", "arrival_ts").where(F.col("good"))
+    counts = windows_from_slices(slice_counts(good, ["topic", "timestamp"]), ["topic", "timestamp"])
+    return counts.select("batch_time_ms", "topic", "timestamp", "count")
+
+
 def batch_offset_ranges(log: DataFrame) -> DataFrame:
     """The [from, until) offsets each 10-second batch took from each partition."""
     rows = assign_batches(log)

@@ -134,6 +134,10 @@ def windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.windowed_counts(_t(spark, data_dir).log_records)
 
 
+def windowed_counts_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return windows.windowed_counts_by_topic(_t(spark, data_dir).log_records)
+
+
 def batch_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.batch_offset_ranges(_t(spark, data_dir).log_records)
 
