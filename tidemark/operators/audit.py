@@ -27,11 +27,11 @@ from tidemark.operators.sequence import OFFSET_CHUNK
 
 
 def record_coverage(points: DataFrame, ranges: DataFrame, keys: list[str],
-                    chunk: int = OFFSET_CHUNK) -> DataFrame:
+                    chunk: int = OFFSET_CHUNK, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add ``coverage``: how many ranges [from_offset, until_offset) hold each offset.
 
-    ``points`` has ``keys`` and ``offset`` (distinct); ``ranges`` has ``keys``,
-    ``from_offset`` and ``until_offset``.
+    ``points`` has ``keys`` and ``offset`` (distinct) and the columns ``carry``, which stay;
+    ``ranges`` has ``keys``, ``from_offset`` and ``until_offset``.
     """
     unb = Window.unboundedPreceding
     ends = F.explode(F.array(
@@ -61,16 +61,17 @@ def record_coverage(points: DataFrame, ranges: DataFrame, keys: list[str],
     ).otherwise(F.array().cast("array<bigint>"))
     at = F.explode(F.concat(F.array(F.col("lo")), inner_starts)).alias("pos")
     marks = st.select(*keys, "cov", at).select(
-        *keys, floor_div(F.col("pos"), chunk).alias("c"), "pos", "cov", F.lit(0).alias("is_pt")
+        *keys, floor_div(F.col("pos"), chunk).alias("c"), "pos", "cov", F.lit(0).alias("is_pt"),
+        *(F.lit(None).cast(points.schema[c].dataType).alias(c) for c in carry),
     )
     pts = points.select(
         *keys, floor_div(F.col("offset"), chunk).alias("c"), F.col("offset").alias("pos"),
-        F.lit(None).cast("bigint").alias("cov"), F.lit(1).alias("is_pt"),
+        F.lit(None).cast("bigint").alias("cov"), F.lit(1).alias("is_pt"), *carry,
     )
     w2 = Window.partitionBy(*keys, "c").orderBy("pos", "is_pt").rowsBetween(unb, 0)
     both = marks.withColumn("cov", F.col("cov").cast("bigint")).unionByName(pts)
     res = both.withColumn("cov_at", F.last("cov", ignorenulls=True).over(w2)).where(F.col("is_pt") == 1)
-    return res.select(*keys, F.col("pos").alias("offset"), F.coalesce("cov_at", F.lit(0)).alias("coverage"))
+    return res.select(*keys, F.col("pos").alias("offset"), F.coalesce("cov_at", F.lit(0)).alias("coverage"), *carry)
 
 
 def _group_records(log: DataFrame, parts: DataFrame) -> DataFrame:

@@ -19,8 +19,10 @@ from tidemark.operators.windows import slice_counts, windows_from_slices
 from tidemark.sources.tables import Tables, read_log_stream, table_path
 from tidemark.streaming.counts import closed_minute_stream, minute_count_stream, redelivery_free_stream
 from tidemark.streaming.ledger_store import LedgerStore
+from tidemark.streaming.live import publish_live
+from tidemark.streaming.output_topic import OutputTopic
 from tidemark.streaming.pipeline import BatchTransform, ResumablePipeline
-from tidemark.workdir import new_work_dir, path_exists, remove_own_dir
+from tidemark.workdir import new_work_dir
 
 
 def _ledger_from_commits(spark: SparkSession, t: Tables, work: str) -> LedgerStore:
@@ -33,10 +35,7 @@ def _pipeline(spark: SparkSession, data_dir: str, transform: BatchTransform, wor
               **kw) -> ResumablePipeline:
     t = Tables(spark, data_dir)
     store = _ledger_from_commits(spark, t, work)
-    return ResumablePipeline(
-        spark, table_path(data_dir, "log_records"), store, t.subscriptions, t.topic_config,
-        work, transform, **kw,
-    )
+    return ResumablePipeline(spark, _log_stream(spark, data_dir), store, t.subscriptions, t.topic_config, work, transform, **kw)
 
 
 # -- the streaming apps -----------------------------------------------------
@@ -54,58 +53,47 @@ def minute_counts(msgs: DataFrame) -> DataFrame:
     )
 
 
+def window_counts(slices: DataFrame) -> DataFrame:
+    """Counts per group, batch time and timestamp from the slice counts of many batches."""
+    sums = slices.groupBy("group_id", "slice", "timestamp").agg(F.sum("count").alias("count"))
+    return windows_from_slices(sums, ["group_id", "timestamp"]).select("group_id", "batch_time_ms", "timestamp", "count")
+
+
 def run_windowed_count_job(spark: SparkSession, data_dir: str, work: str, **kw) -> DataFrame:
     """Resume each group, count per timestamp over sliding 60 s windows, commit.
 
     Writes one text folder per group and batch time with lines
-    ``(timestamp,count)``, like the streaming app's batch outputs.
+    ``(timestamp,count)``, like the streaming app's batch outputs. A batch
+    writes the folders of all windows it changed before its offsets are committed.
     """
-    pipe = _pipeline(spark, data_dir, timestamp_slice_counts, work, **kw)
+    def write_text(changed: DataFrame, so_far: DataFrame, _batch_id: int) -> None:
+        touched = window_counts(changed).select("group_id", "batch_time_ms").distinct()
+        line = F.format_string("(%s,%d)", F.coalesce(F.col("timestamp"), F.lit("null")), F.col("count"))
+        (window_counts(so_far).join(touched, ["group_id", "batch_time_ms"], "left_semi")
+         .select("group_id", "batch_time_ms", line.alias("value"))
+         .repartition("group_id", "batch_time_ms").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("group_id", "batch_time_ms").text(f"{work}/text"))
+
+    pipe = _pipeline(spark, data_dir, timestamp_slice_counts, work, publish=write_text, **kw)
     pipe.run()
-    partial = pipe.committed_output().groupBy("group_id", "slice", "timestamp").agg(
-        F.sum("count").alias("count")
-    )
-    result = windows_from_slices(partial, ["group_id", "timestamp"]).select(
-        "group_id", "batch_time_ms", "timestamp", "count"
-    )
-    result.write.mode("overwrite").parquet(f"{work}/windowed_counts")
-    final = spark.read.parquet(f"{work}/windowed_counts")
-    lines = final.select(
-        "group_id", "batch_time_ms",
-        F.format_string("(%s,%d)", F.coalesce(F.col("timestamp"), F.lit("null")), F.col("count")).alias("value"),
-    )
-    (lines.repartition("group_id", "batch_time_ms").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("group_id", "batch_time_ms").text(f"{work}/text"))
-    return final
+    return window_counts(pipe.committed_output())
 
 
 def windowed_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_windowed_count_job(spark, data_dir, new_work_dir(spark, "windowed-count"))
 
 
-def publish_minute_counts(spark: SparkSession, pipe: ResumablePipeline, topics_path: str) -> DataFrame:
-    """Sum committed per-batch minute counts and publish them keyed by minute.
-
-    The output topic table is overwritten per group, so re-publishing
-    replaces records instead of appending copies.
-    """
-    sums = pipe.committed_output().groupBy("group_id", "minute").agg(F.sum("count").alias("count"))
-    recs = sums.select(
-        "group_id",
-        F.col("minute").alias("key"),
-        F.to_json(F.struct(F.col("minute").alias("timestamp"), F.col("count"))).alias("value"),
-    )
-    (recs.repartition("group_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("group_id").parquet(topics_path))
-    published = spark.read.schema("key string, value string, group_id string").parquet(topics_path)
-    return published.select("group_id", "key", "value")
+def run_minute_count_publish_job(spark: SparkSession, data_dir: str, work: str, **kw) -> DataFrame:
+    """Resume each group, count per minute and publish the new total of each changed minute, then commit."""
+    topic = OutputTopic(spark, f"{work}/out_topic")
 
+    def publish(changed: DataFrame, so_far: DataFrame, batch_id: int) -> None:
+        minutes = so_far.join(changed.select("group_id", "minute").distinct(), ["group_id", "minute"], "left_semi")
+        topic.publish(minutes.groupBy("group_id", "minute").agg(F.sum("count").alias("count")), batch_id)
 
-def run_minute_count_publish_job(spark: SparkSession, data_dir: str, work: str, **kw) -> DataFrame:
-    pipe = _pipeline(spark, data_dir, minute_counts, work, **kw)
-    pipe.run()
-    return publish_minute_counts(spark, pipe, f"{work}/out_topic")
+    _pipeline(spark, data_dir, minute_counts, work, publish=publish, **kw).run()
+    return topic.read()
 
 
 def minute_count_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +131,13 @@ def _log_stream(spark: SparkSession, data_dir: str, max_files: int | None = None
     return read_log_stream(spark, table_path(data_dir, "log_records"), max_files)
 
 
+def live_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each topic's minute counts live, batch by batch; returns the last record of every minute."""
+    work = new_work_dir(spark, "live-publish")
+    publish_live(_log_stream(spark, data_dir), work, available_now=True).awaitTermination()
+    return OutputTopic(spark, f"{work}/out_topic", owner="topic").read()
+
+
 def run_stream_minute_counts(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """Running per-minute counts, kept in a checkpoint; returns the final table.
 
@@ -248,35 +243,24 @@ def starting_offsets_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_to_ledger_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine bad store records and merge the newest valid ranges into a ledger.
-
-    The imported ledger is keyed by (group, topic, partition); the merge
-    replaces a key's row, so importing again adds nothing.
-    """
-    t = Tables(spark, data_dir)
+    """Quarantine bad store records and merge the newest valid ranges into a ledger."""
     work = new_work_dir(spark, "store-import")
-    st.store_quarantine(t.offset_store).write.mode("overwrite").parquet(f"{work}/quarantine")
-    imported = st.store_to_ledger_import(t.offset_store)
-    target = f"{work}/imported"
-    for _ in range(2):
-        merge_imported(spark, imported, target)
-    return spark.read.parquet(target).select(
-        "group_id", "topic", "partition", "from_offset", "until_offset", "snapshot_at"
-    )
+    return import_store(Tables(spark, data_dir).offset_store, LedgerStore(spark, f"{work}/ledger"), f"{work}/quarantine")
 
 
-def merge_imported(spark: SparkSession, rows: DataFrame, target: str) -> None:
-    """Merge imported ranges keyed by (group, topic, partition), newest snapshot wins."""
-    key = ["group_id", "topic", "partition"]
-    merged = rows
-    if path_exists(spark, target):
-        merged = spark.read.parquet(target).select(*rows.columns).unionByName(rows)
-    newest = F.max(F.struct("snapshot_at", "from_offset", "until_offset")).alias("n")
-    merged = merged.groupBy(*key).agg(newest).select(*key, "n.from_offset", "n.until_offset", "n.snapshot_at")
-    stage = f"{target}_staging"
-    merged.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(target)
-    remove_own_dir(spark, stage)
+def import_store(store: DataFrame, ledger: LedgerStore, quarantine: str) -> DataFrame:
+    """Merge the newest valid range of each group and partition into ``ledger``; bad records go to ``quarantine``.
+
+    Imported ranges stand before a group's own runs (run -1), committed at the time of their
+    snapshot, so importing again adds nothing and an older dump replaces nothing.
+    """
+    st.store_quarantine(store).write.mode("overwrite").parquet(quarantine)
+    ledger.upsert(st.store_to_ledger_import(store).select(
+        "group_id", F.lit(-1).alias("run_id"), F.lit(0).cast("bigint").alias("batch_id"),
+        F.col("snapshot_at").alias("batch_time"), "topic", "partition", "from_offset", "until_offset",
+        F.col("snapshot_at").alias("committed_at")))
+    return ledger.read().where("run_id = -1").select(
+        "group_id", "topic", "partition", "from_offset", "until_offset", F.col("committed_at").alias("snapshot_at"))
 
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ class LedgerStore:
         return ledger_ranges(self.raw()).select(*LEDGER_COLUMNS)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Merge commit rows; a batch present in ``rows`` replaces its old rows.
+        """Merge commit rows; of a batch's attempts the one committed last stays, whichever came first.
 
         Only the (group, run) partitions touched by ``rows`` are rewritten:
         the merged partitions are staged first, because Spark cannot
@@ -64,14 +64,12 @@ class LedgerStore:
         old = self._read(self.ranges_path)
         if old is not None:
             touched = incoming.select("group_id", "run_id").distinct()
-            kept = old.join(touched, ["group_id", "run_id"], "left_semi").join(
-                incoming.select(*_BATCH).distinct(), _BATCH, "left_anti"
-            )
-            merged = kept.unionByName(incoming)
+            kept = old.join(touched, ["group_id", "run_id"], "left_semi")
+            merged = ledger_ranges(kept.unionByName(incoming)).select(*LEDGER_COLUMNS)
         stage = f"{self.root}/_staging-{uuid.uuid4().hex[:12]}"
         merged.write.mode("overwrite").parquet(stage)
         staged = self.spark.read.parquet(stage)
-        (staged.repartition("group_id", "run_id").write.mode("overwrite")
+        (staged.repartition("group_id", "run_id", "topic").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("group_id", "run_id").parquet(self.ranges_path))
         remove_own_dir(self.spark, stage)

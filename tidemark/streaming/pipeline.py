@@ -9,14 +9,17 @@ every micro-batch ``foreachBatch``:
    coordinates, in the quarantine table;
 2. applies the user's transform to the batch's parsed messages and
    overwrites that batch's output folder;
-3. commits one range per configured partition to the ledger, only after the
+3. publishes what the batch changed;
+4. commits one range per configured partition to the ledger, only after all
    output is written.
 
 A batch that fails part-way is re-run by Spark under the same batch id from
 the checkpoint, and overwrites what the failed attempt left, so output is
 neither lost nor duplicated. Readers take only batches the ledger lists.
 Counts are stored per batch and summed on read, so results do not depend on
-how the stream is cut into batches.
+how the stream is cut into batches. The source delivers each partition in the
+order of offsets from batch to batch, as a broker does; within a batch any order
+will do, and files present at the start make one batch.
 """
 
 from __future__ import annotations
@@ -36,35 +39,48 @@ from tidemark.operators.ledger import (
     seed_rows,
 )
 from tidemark.operators.records import split_quarantine
-from tidemark.sources.tables import LOG_COLUMNS, LOG_SCHEMA, read_log_stream
+from tidemark.sources.tables import LOG_COLUMNS, LOG_SCHEMA
 from tidemark.streaming.ledger_store import LedgerStore
 from tidemark.workdir import path_exists
 
 BatchTransform = Callable[[DataFrame], DataFrame]
 """User logic: parsed messages of one batch -> rows to write (keep group_id)."""
 
+Publisher = Callable[[DataFrame, DataFrame, int], None]
+"""Called with the batch's output rows, those of all batches so far, and the batch id."""
+
+
+class BadPayloadError(ValueError):
+    """A payload is not one JSON object, and the pipeline was told to stop at such a one."""
+
 
 class ResumablePipeline:
     """Run a per-batch transform over each group's log with exactly-once output.
 
+    ``source`` is any stream with the log's columns: files, or a broker's topics.
     ``work_dir`` holds the checkpoint, the per-batch output, the quarantine
     and the run ids; ``ledger`` is the offset ledger to resume from and
     commit to. The transform gets the batch's good messages with columns
-    ``group_id``, the log columns, ``id``, ``msg`` and ``timestamp``.
+    ``group_id``, the log columns, ``id``, ``msg`` and ``timestamp``. ``bad_payloads`` is
+    "quarantine", or "fail": then the first bad payload stops the run with a
+    :class:`BadPayloadError`, and its batch writes and commits nothing.
     """
 
-    def __init__(self, spark: SparkSession, log_path: str, ledger: LedgerStore,
+    def __init__(self, spark: SparkSession, source: DataFrame, ledger: LedgerStore,
                  subscriptions: DataFrame, topic_config: DataFrame, work_dir: str,
-                 transform: BatchTransform, max_files_per_trigger: int | None = None,
+                 transform: BatchTransform, publish: Publisher | None = None, bad_payloads: str = "quarantine",
                  after_output: Callable[[int], None] | None = None):
+        if bad_payloads not in ("quarantine", "fail"):
+            raise ValueError(f"bad_payloads is 'quarantine' or 'fail', not {bad_payloads!r}")
         self.spark = spark
-        self.log_path = log_path
+        self.source = source
         self.ledger = ledger
         self.subscriptions = subscriptions
         self.topic_config = topic_config
         self.work_dir = work_dir.rstrip("/")
         self.transform = transform
-        self.max_files = max_files_per_trigger
+        self.publish = publish
+        self.bad_payloads = bad_payloads
         self.after_output = after_output
         self.checkpoint = f"{self.work_dir}/checkpoint"
         self.output_path = f"{self.work_dir}/output"
@@ -118,6 +134,8 @@ class ResumablePipeline:
         rows = fresh.select(batch.columns).distinct().persist()
         try:
             good, bad = split_quarantine(rows)
+            if self.bad_payloads == "fail":
+                self._stop_at_bad(bad)
             tagged = F.lit(batch_id).cast("bigint")
             (bad.withColumn("batch_id", tagged).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.quarantine_path))
@@ -126,12 +144,21 @@ class ResumablePipeline:
             (out.withColumn("batch_id", tagged).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_id", "batch_id").parquet(self.output_path))
+            if self.publish is not None:
+                so_far = self.committed_output(open_batch=batch_id)
+                self.publish(so_far.where(F.col("batch_id") == batch_id), so_far, batch_id)
             if self.after_output is not None:
                 self.after_output(batch_id)
             self._commit(rows, starts, batch_id)
         finally:
             rows.unpersist()
 
+    @staticmethod
+    def _stop_at_bad(bad: DataFrame) -> None:
+        first = bad.orderBy("topic", "partition", "offset").select("topic", "partition", "offset", "reason").first()
+        if first:
+            raise BadPayloadError(f"{first.topic}, partition {first.partition}, offset {first.offset}: {first.reason}")
+
     def _batch_start(self, batch_id: int) -> DataFrame:
         """Positions before the batch, saved first, so a re-run takes and commits the same ranges.
 
@@ -164,8 +191,7 @@ class ResumablePipeline:
     def stream(self) -> DataFrame:
         """The log of every group's configured partitions from its start offset."""
         pos = bounded_broadcast(self.start_positions())
-        src = read_log_stream(self.spark, self.log_path, self.max_files)
-        joined = src.join(pos, ["topic", "partition"])
+        joined = self.source.join(pos, ["topic", "partition"])
         return joined.where(F.col("offset") >= F.col("next_offset")).select("group_id", *LOG_COLUMNS)
 
     def run(self, available_now: bool = True):
@@ -180,8 +206,8 @@ class ResumablePipeline:
             query.awaitTermination()
         return query
 
-    def committed_output(self) -> DataFrame:
-        """Output rows of the batches the ledger lists as committed."""
+    def committed_output(self, open_batch: int | None = None) -> DataFrame:
+        """Output rows of the batches the ledger lists as committed, and of ``open_batch``."""
         fields = f"group_id string, {LOG_SCHEMA}, {MESSAGE_SCHEMA}"
         columns = self.transform(self.spark.createDataFrame([], fields)).schema
         schema = columns.add("run_id", "integer").add("batch_id", "long")
@@ -189,4 +215,6 @@ class ResumablePipeline:
             return self.spark.createDataFrame([], schema)
         out = self.spark.read.schema(schema).parquet(self.output_path)
         done = self.ledger.committed_batches()
+        if open_batch is not None:
+            done = done.unionByName(self.run_ids().select("group_id", "run_id", F.lit(open_batch).cast("bigint").alias("batch_id")))
         return out.join(done, ["group_id", "run_id", "batch_id"], "left_semi")
