@@ -14,8 +14,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Each pass gives a node the least label among its neighbours' and then the label of
     that label, which halves the way; passes end when no label changes.
     """
-    ends = links.select(F.col(a).alias("id"), F.col(b).alias("other"))
-    edges = cut_lineage(ends.union(ends.select("other", "id")).distinct())
+    both_ways = F.array(*(F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x, y in ((a, b), (b, a))))
+    edges = cut_lineage(links.select(F.inline(both_ways)).distinct())
     labels = edges.groupBy("id").agg(F.min("other").alias("least")).select("id", F.least("id", "least").alias("component"))
     while True:
         labels = cut_lineage(labels)

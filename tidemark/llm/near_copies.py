@@ -3,7 +3,9 @@
 A text is the set of its word shingles. One hash per shingle is enough: the range of
 hashes is cut into bins, each bin's least hash is a signature value, and an empty bin takes
 the value of a random other one (optimal densification). Bands of the signature are buckets,
-a bucket's documents form a star around one of them, and each edge is confirmed on full sets.
+a bucket's documents form stars around some of them, and each edge is confirmed on full sets.
+Buckets that still hold several groups get new stars until all their documents are one group
+or every two of different groups have been compared.
 """
 
 from __future__ import annotations
@@ -22,9 +24,13 @@ from tidemark.llm.word_hashes import hash_runs, mixed, texts_of_words
 
 #: 32 bands of 5: two sets of similarity 0.75 share no band in 2 of 10,000 cases, of 0.8 in 3 of 1,000,000.
 BANDS, ROWS = 32, 5
-#: A bucket has two stars: around its smallest id, mostly the original of edited copies, and around
+#: A bucket starts with two stars: around its smallest id, mostly the original of edited copies, and around
 #: a drawn document, so that copies that resemble only each other meet too. Bands share so many draws.
 DRAWS = 2
+#: Stars that a bucket with several groups gets next, and how many times more in each later pass.
+MORE_STARS, GROWTH = 8, 8
+#: Documents of a bucket that one task compares with its centres.
+SLOT = 256
 
 
 def shingle_set(words: np.ndarray, length: int = 5) -> np.ndarray:
@@ -87,6 +93,50 @@ def _similar(percent: int):
     return similar
 
 
+def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar."""
+    pairs = cut_lineage(pairs)
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = texts.join(asked, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
+    return (
+        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
+        .where(_similar(percent)("of_a", "of_b")).select("a", "b")
+    )
+
+
+def _open_members(member: DataFrame, groups: DataFrame, compared: int) -> DataFrame:
+    """Members of buckets that hold several groups and more than ``compared`` documents.
+
+    ``place`` is a member's place in a random order of all documents, scaled to the size of
+    the bucket, so about n members have a place below n.
+    """
+    labelled = member.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = labelled.groupBy("bucket").agg(
+        F.count("*").alias("members"), F.min("component").alias("least"), F.max("component").alias("greatest")
+    ).where(f"least <> greatest and members > {compared}").select("bucket", "members")
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("members")
+    return labelled.join(several, "bucket").select(
+        "bucket", "id", "n_shingles", "component", place.alias("place"),
+        F.ceil(F.col("members") / SLOT).cast("int").alias("slots"))
+
+
+def _new_pairs(members: DataFrame, compared: int, stars: int, alike: str) -> DataFrame:
+    """Members with a place from ``compared`` to ``stars``, each paired with its bucket's members of other groups.
+
+    Members with a lower place have been paired with all others before.
+    """
+    members = members.where(f"place >= {compared}")
+    centres = members.where(f"place < {stars}").select(
+        "bucket", F.struct("id", "n_shingles", "component").alias("centre"),
+        F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"))
+    dealt = members.withColumn("slot", F.pmod(F.xxhash64("id", F.lit(1)), F.col("slots")).cast("int"))
+    return (
+        dealt.join(centres, ["bucket", "slot"]).where("component <> centre.component").where(alike)
+        .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+    )
+
+
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       percent: int = 75) -> DataFrame:
     """The id, n_shingles, component_id and kept of every document.
@@ -107,20 +157,18 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.min(F.struct("id", "n_shingles")).alias("first"), F.min(drawn).alias("drawn"),
         F.count("*").alias("members")).where("members > 1")
     centre = F.explode(F.array("first", F.struct("drawn.id", "drawn.n_shingles"))).alias("centre")
+    alike = f"100 * least(n_shingles, centre.n_shingles) >= {percent} * greatest(n_shingles, centre.n_shingles)"
     pairs = (
-        member.join(stars, "bucket").select("id", "n_shingles", centre).where("id <> centre.id")
-        .where(f"100 * least(n_shingles, centre.n_shingles) >= {percent} * greatest(n_shingles, centre.n_shingles)")
+        member.join(stars, "bucket").select("id", "n_shingles", centre).where("id <> centre.id").where(alike)
         .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
     )
-    pairs = cut_lineage(pairs)
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(asked, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
-    links = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .where(_similar(percent)("of_a", "of_b")).select("a", "b")
-    )
-    groups = connected_components(links, "a", "b")
+    groups = connected_components(_links(pairs, texts, percent), "a", "b")
+    compared, more = 0, MORE_STARS
+    while not (members := cut_lineage(_open_members(member, groups, max(compared, 2)))).isEmpty():
+        found = _links(_new_pairs(members, compared, more, alike), texts, percent)
+        known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(known.union(found), "a", "b")
+        compared, more = more, more * GROWTH
     of_set = distinct.select("name", "id").join(groups, "id", "left").select(
         "name", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
