@@ -20,10 +20,10 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: A value that text calls a credential, with or without quotes.
+#: A value that text calls a credential, with or without quotes; in quotes it may hold spaces.
 CONTEXT = re.compile(
     r"""(?ai:pass(?:word|wd|phrase|code)|pwd|secret|token|credential|api[_\x20-]?key|(?:access|private|auth)[_\x20-]key)"""
-    r"""["']?\x20{0,3}(?:[:=]|=>|\x20is\x20)\x20{0,3}(?:"([^"\s]{6,})"|'([^'\s]{6,})'|([^\s"',;<>(){}]{6,}))""")
+    r"""["']?\x20{0,3}(?:[:=]|=>|\x20is\x20)\x20{0,3}(?:"([^"\r\n]{6,})"|'([^'\r\n]{6,})'|([^\s"',;<>(){}]{6,}))""")
 
 #: Kinds of spans, in the order in which spans of one start are listed.
 KINDS = ("assign", "access", "hex", "value")
@@ -38,7 +38,11 @@ COMMON_WORDS = (
     "july", "august", "september", "october", "november", "december", "monday", "friday", "sunday",
 )
 RANK = {word: i for i, word in enumerate(COMMON_WORDS, 1)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+LONGEST_WORD = 24
+#: Words that sentences need and passphrases don't.
+FUNCTION_WORDS = frozenset(
+    "a an and are as at be been but by can cannot do does for from has have if in is it may must no not of on or please "
+    "should that the this to was were when will with you your".split())
 
 #: Rows of a keyboard, and the alphabet; neighbours in a row make a walk.
 ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
@@ -46,11 +50,27 @@ STEPS = {pair for row in ROWS for a, b in zip(row, row[1:], strict=False) for pa
 
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?")
 
-#: Guesses per character that fits no pattern, and for the place where one pattern ends.
+#: Guesses per character that fits no pattern, if the value looks like a word or number, and for the place where one pattern ends.
 BRUTE_FORCE, BOUNDARY = math.log10(10), math.log10(2)
+#: Cost per character from which a short value is hard to guess for its length.
+LEAST_PER_CHARACTER = 1.5
+INNER_CAPITAL = re.compile(r"[a-z0-9][A-Z]|[A-Z]{2}[a-z]")
+SYMBOL = re.compile(r"[#$%^&*+=~|\\<>{}\[\]()@!?](?=.)")
 
 
-def guess_cost(value: str) -> float:
+def character_cost(value: str) -> float:
+    """Power of ten of the guesses for one character, by the classes that ``value`` mixes.
+
+    Capitals at the start and punctuation of prose are no class of their own.
+    """
+    digits, letters = any(c.isdigit() for c in value), any(c.isalpha() for c in value)
+    capitals, symbols = bool(INNER_CAPITAL.search(value)), bool(SYMBOL.search(value))
+    if digits * letters + capitals + symbols == 0:
+        return BRUTE_FORCE
+    return math.log10(10 * digits + 26 * letters + 26 * capitals + 33 * symbols)
+
+
+def guess_cost(value: str, ranks: dict[str, int] = RANK) -> float:
     """Power of ten of the guesses that ``value`` needs, by its cheapest segmentation.
 
     Works in time linear in the length: a word or date is short, and of repeats and
@@ -66,30 +86,37 @@ def guess_cost(value: str) -> float:
         if text[i:i + 2] in STEPS:
             walk[i] = walk[i + 1] + 1
     best = [0.0] + [math.inf] * n
+    brute_force = character_cost(value)
 
     def reach(end: int, cost: float) -> None:
         best[end] = min(best[end], cost)
 
     for i in range(n):
-        reach(i + 1, best[i] + BRUTE_FORCE)
+        reach(i + 1, best[i] + (BOUNDARY if text[i] == " " else brute_force))
         start = best[i] + BOUNDARY
         if same[i] >= 3:
-            reach(i + same[i], start + BRUTE_FORCE + math.log10(same[i]))
+            reach(i + same[i], start + brute_force + math.log10(same[i]))
         if walk[i] >= 3:
             reach(i + walk[i], start + math.log10(len(STEPS)) + math.log10(walk[i]))
         if date := DATE.match(text, i):
             reach(date.end(), start + math.log10(100 * 12 ** (len(date[0]) > 4) * 31 ** (len(date[0]) > 7)))
         for j in range(i + 3, min(n, i + LONGEST_WORD) + 1):
-            if rank := RANK.get(text[i:j]):
+            if rank := ranks.get(text[i:j]):
                 reach(j, start + math.log10(rank) + math.log10(2) * (value[i:j] != text[i:j]))
     return best[n]
 
 
-def find_secrets(text: str, least_cost: float = 10.0) -> list[tuple[str, int, int]]:
+def hard_to_guess(value: str, least_cost: float, ranks: dict[str, int]) -> bool:
+    """Whether ``value`` costs ``least_cost``, or if short, much for its length; sentences never do."""
+    if " " in value and not FUNCTION_WORDS.isdisjoint(re.findall(r"\w+", value.lower())):
+        return False
+    return guess_cost(value, ranks) >= min(least_cost, LEAST_PER_CHARACTER * len(value))
+
+
+def find_secrets(text: str, least_cost: float = 10.0, ranks: dict[str, int] = RANK) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, sorted; offsets in code points, end exclusive.
 
-    A value in a credential context is added if it costs ``least_cost`` or more and no
-    other span holds it.
+    A value in a credential context is added if it is hard to guess and no other span holds it.
     """
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
@@ -97,7 +124,7 @@ def find_secrets(text: str, least_cost: float = 10.0) -> list[tuple[str, int, in
     known = list(spans)
     for m in CONTEXT.finditer(text):
         start, end = m.span(m.lastindex)
-        if not any(a <= start and end <= b for _, a, b in known) and guess_cost(text[start:end]) >= least_cost:
+        if not any(a <= start and end <= b for _, a, b in known) and hard_to_guess(text[start:end], least_cost, ranks):
             spans.append(("value", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -133,9 +160,9 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret
     return docs.withColumn(text_col, redact(F.col(text_col)))
 
 
-def redacted(text: str, mark: str, least_cost: float) -> str:
+def redacted(text: str, mark: str, least_cost: float, ranks: dict[str, int] = RANK) -> str:
     parts, at = [], 0
-    for _, start, end in find_secrets(text, least_cost):
+    for _, start, end in find_secrets(text, least_cost, ranks):
         if start >= at:
             parts += [text[at:start], mark]
         at = max(at, end)
