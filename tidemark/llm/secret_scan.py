@@ -2,7 +2,8 @@
 
 A value after a word like "password" may be a secret or just prose. Its guess cost tells:
 the least number of guesses, as a power of ten, over all ways to read the value as a
-sequence of common words, dates, repeats, keyboard walks and brute-force spans.
+sequence of common words, dates, repeats, keyboard walks and brute-force spans. Words are
+ranked by the number of documents of the corpus that hold them.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ COMMON_WORDS = (
 )
 RANK = {word: i for i, word in enumerate(COMMON_WORDS, 1)}
 LONGEST_WORD = 24
+#: Most words taken from a corpus, about 5 MB in each Python process, and the documents that have to hold one.
+CORPUS_WORDS, LEAST_DOCS = 50_000, 5
 #: Words that sentences need and passphrases don't.
 FUNCTION_WORDS = frozenset(
     "a an and are as at be been but by can cannot do does for from has have if in is it may must no not of on or please "
@@ -113,6 +116,18 @@ def hard_to_guess(value: str, least_cost: float, ranks: dict[str, int]) -> bool:
     return guess_cost(value, ranks) >= min(least_cost, LEAST_PER_CHARACTER * len(value))
 
 
+def corpus_ranks(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
+    """Ranks of the ``CORPUS_WORDS`` words that most documents hold, and of common password words.
+
+    Only whole words of letters count, so parts of keys don't become words.
+    """
+    words = F.array_distinct(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{M}\p{N}]+"))
+    counts = docs.select(F.explode(words).alias("word")).where(rf"word rlike '^\\p{{L}}{{3,{LONGEST_WORD}}}$'").groupBy("word").count()
+    top = counts.where(F.col("count") >= LEAST_DOCS).orderBy(F.desc("count"), "word").limit(CORPUS_WORDS).collect()
+    ranks = {row.word: i for i, row in enumerate(top, 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in RANK.items()}
+
+
 def find_secrets(text: str, least_cost: float = 10.0, ranks: dict[str, int] = RANK) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, sorted; offsets in code points, end exclusive.
 
@@ -136,11 +151,12 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Null and empty texts have no spans; repeated rows are scanned one by one; other
     columns are left out.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(corpus_ranks(docs, text_col))
     kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64())])
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [[dict(zip(("kind", "start", "stop"), s, strict=True)) for s in find_secrets(t.as_py() or "", least_cost)]
+            spans = [[dict(zip(("kind", "start", "stop"), s, strict=True)) for s in find_secrets(t.as_py() or "", least_cost, ranks.value)]
                      for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(kind))], names=[id_col, "spans"])
 
@@ -152,10 +168,11 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]",
                    least_cost: float = 10.0) -> DataFrame:
     """``docs`` with every secret in its text replaced by ``mark``; all else stays, null texts too."""
+    ranks = docs.sparkSession.sparkContext.broadcast(corpus_ranks(docs, text_col))
 
     @F.pandas_udf("string")
     def redact(texts):
-        return texts.map(lambda text: redacted(text, mark, least_cost), na_action="ignore")
+        return texts.map(lambda text: redacted(text, mark, least_cost, ranks.value), na_action="ignore")
 
     return docs.withColumn(text_col, redact(F.col(text_col)))
 
