@@ -30,14 +30,27 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "u", "var", "wbr"}
 #: Blocks that are text of an article by their own markup.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "pre", "blockquote", "figcaption"}
-#: Names in class, id and role of elements that are not article text.
-SIDE_NAMES = re.compile(
-    r"""(?i)(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|"""
-    r"""notices?|popup|modal|newsletter|subscribe|nav\w*|menu\w*|breadcrumbs?|sidebar|footer|comments?|disqus|replies|"""
-    r"""share|sharing|social|related|search|login|complementary|contentinfo)(?![a-z])""")
+#: Elements that hold the page or its article, whatever their names say.
+HOLDERS = {"html", "body", "main", "article"}
+#: Whole names in class, id and role of elements that are not article text. Names of a state, like has-sidebar, are others.
+NAMES = re.compile(r"""(?i)(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+SIDE_NAME = re.compile(
+    r"""(?i)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|post|article|entry|user)[-_]?)?"""
+    r"""(?:ads?|advert\w*|banner|promo(?:tions?)?|sponsor(?:ed|s)?|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"""
+    r"""nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|comments?|disqus|replies|share|sharing|social|related|search|"""
+    r"""login|complementary|contentinfo)"""
+    r"""(?:[-_]?(?:\d|bar|box|banner|area|block|button|buttons|container|content|form|inner|items?|links?|list|menu|notice|"""
+    r"""panel|posts?|section|signup|slot|thread|unit|widget|wrap|wrapper))*""")
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
 
 
+def named_aside(name: str, attributes: str) -> bool:
+    """Whether a block names itself as something beside the article."""
+    if name in HOLDERS or name in INLINE:
+        return False
+    return any(SIDE_NAME.fullmatch(token) for found in NAMES.findall(attributes) for token in "".join(found).split())
+
+
 def page_lines(page: str) -> list[tuple[str, bool]]:
     """The blocks of text outside dropped elements, each with whether its markup vouches for it.
 
@@ -90,7 +103,7 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
         elif name not in VOID and not mark[3].endswith("/"):
             if name in PROSE and stack and stack[-1][0] == name:
                 pop()  # a new paragraph ends an open one
-            side = name in DROPPED or bool(mark[3] and SIDE_NAMES.search(mark[3]))
+            side = name in DROPPED or bool(mark[3] and named_aside(name, mark[3]))
             side |= name == "header" and not article
             stack.append((name, side))
             dropped += side
