@@ -3,8 +3,8 @@
 Pages of one host share a template. Each page is compared with the page whose URL path
 lies next to its own: both become lists of lines, the longest common subsequence aligns
 them, and lines that both have are template and go. Markup that names itself as
-navigation, footer, advert, form or the like goes in any case, and paragraphs inside an
-article element stay in any case, so a page whose text was copied keeps it.
+navigation, footer, advert, form or the like goes in any case. If two pages share most of
+their article text, one is a copy of the other and both keep the paragraphs of the article.
 """
 
 from __future__ import annotations
@@ -148,6 +148,21 @@ def _hashes(lines: list[tuple[str, bool]]) -> list[int]:
     return [xxhash.xxh64_intdigest(text) >> 1 for text, _ in lines]
 
 
+def article_size(lines: list[tuple[str, bool]]) -> int:
+    return sum(len(text) for text, sure in lines if sure)
+
+
+def own_text(lines: list[tuple[str, bool]], near_lines: list[int], near_size: int) -> str:
+    """The lines that the neighbour lacks; of copied articles, and of pages with no line of their own, all.
+
+    Articles are copies if they share over half of the shorter one's text.
+    """
+    shared = shared_lines(_hashes(lines), near_lines)
+    common = article_size([line for i, line in enumerate(lines) if i in shared])
+    copied = 2 * common > min(article_size(lines), near_size)
+    return "\n".join([t for i, (t, sure) in enumerate(lines) if i not in shared or sure and copied] or [t for t, _ in lines])
+
+
 def nearest_pages(pages: DataFrame, id_col: str, url_col: str) -> DataFrame:
     """Each page's id and the id of its neighbour by path within the host, if there is one.
 
@@ -182,35 +197,31 @@ def nearest_pages(pages: DataFrame, id_col: str, url_col: str) -> DataFrame:
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: its id, url and text, blocks joined by line feeds.
 
-    Null and empty pages give an empty text. Only lines that no article markup vouches for
-    are looked up in the neighbour, so only their hashes travel. If all lines of a page are
-    shared, the pages are copies and nothing is deleted. Ids shall be unique; other columns
+    Null and empty pages give an empty text. Of the neighbour only the hashes of lines and
+    the size of the article travel. If all lines of a page are shared, the pages are copies and
+    nothing is deleted. Ids shall be unique; other columns
     are left out.
     """
     kind = pages.schema[id_col].dataType.simpleString()
 
-    def doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = [page_lines(page.as_py()) for page in batch.column(1)]
-            rows = [i for i, page in enumerate(lines) if not all(sure for _, sure in page)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())),
-                 pa.array([_hashes(lines[i]) for i in rows], pa.list_(pa.int64()))], names=["near_id", "near_lines"])
+                [batch.column(0), pa.array([_hashes(page) for page in lines], pa.list_(pa.int64())),
+                 pa.array([article_size(page) for page in lines], pa.int64())], names=["near_id", "near_lines", "near_size"])
 
     def text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, near in zip(batch.column("html"), batch.column("near_lines"), strict=True):
-                lines = page_lines(page.as_py() or "")
-                shared = shared_lines(_hashes(lines), near.as_py()) if near.as_py() else set()
-                kept = [t for i, (t, sure) in enumerate(lines) if sure or i not in shared]
-                texts.append("\n".join(kept or [t for t, _ in lines]))
+            for page, near, size in zip(*(batch.column(c) for c in ("html", "near_lines", "near_size")), strict=True):
+                texts.append(own_text(page_lines(page.as_py() or ""), near.as_py() or [], size.as_py() or 0))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=[id_col, "url", "text"])
 
     signatures = pages.select(id_col, html_col).where(F.length(html_col) > 0).mapInArrow(
-        doubtful, f"near_id {kind}, near_lines array<long>")
+        described, f"near_id {kind}, near_lines array<long>, near_size long")
     templates = nearest_pages(pages, id_col, url_col).join(signatures, "near_id").select(
-        F.col("id").alias("page"), "near_lines")
+        F.col("id").alias("page"), "near_lines", "near_size")
     whole = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     return whole.join(templates, "page", "left").mapInArrow(text, f"`{id_col}` {kind}, url string, text string")
