@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents its predecessor kept and returns documents with the same
-columns; the last returns pieces of sequences. Documents are told apart by ``doc_id``;
-a stage that looks decisions up by it drops rows without one.
+columns; the last returns pieces of sequences. A stage that looks decisions up
+gives every row a key of its own first, so ``doc_id`` may repeat or be null.
 """
 
 from __future__ import annotations
@@ -19,14 +19,27 @@ from tidemark.llm.queries import table, tokenizer_file
 from tidemark.llm.secret_scan import redact_secrets
 
 
+#: Column with the key of a row, only inside a stage.
+KEY = "_row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique key, stored so that it stays the same however often it is read."""
+    return cut_lineage(docs.withColumn(KEY, F.monotonically_increasing_id()))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects."""
     return judge_quality(docs).where("rejected_by is null").select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
-    return docs.join(group_near_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every group of near copies, that of the smallest ``doc_id``; null comes last."""
+    keyed = with_row_keys(docs)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", KEY)
+    kept = group_near_copies(keyed, KEY).join(keyed.select(KEY, "doc_id"), KEY).groupBy("component_id").agg(
+        F.min_by(KEY, order).alias(KEY))
+    return keyed.join(kept, KEY, "left_semi").select(docs.columns)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +49,9 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until sources have their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    keyed = with_row_keys(docs)
+    copies = mix_sources(keyed, KEY).where("copies > 0").select(KEY, "copies")
+    return keyed.join(copies, KEY).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
