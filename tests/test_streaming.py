@@ -3,11 +3,12 @@
 import shutil
 import tempfile
 
+import brute
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import jobs, reports
-from tidemark.sources.tables import LOG_COLUMNS
+from tidemark.sources.tables import LOG_COLUMNS, read_log_stream
 
 
 class InjectedCrash(RuntimeError):
@@ -84,3 +85,65 @@ def test_a_log_exported_twice_counts_once(spark, data_root):
     work = tempfile.mkdtemp(prefix="tidemark-twice-")
     jobs.run_minute_count_publish_job(spark, twice, work)
     assert sorted(tuple(r) for r in jobs.run_minute_count_publish_job(spark, twice, work).collect()) == once
+
+
+def _jobs():
+    return {
+        "windows": jobs.run_windowed_count_job,
+        "minutes": jobs.run_minute_count_publish_job,
+        "senders": lambda *args, **kw: jobs.run_custom_batch_transform(*args[:2], jobs.message_counts_by_sender, *args[2:], **kw).groupBy(
+            "group_id", "topic", "id").agg(F.sum("messages"), F.sum("bytes")),
+    }
+
+
+@pytest.mark.parametrize("name", ["windows", "minutes", "senders"])
+def test_a_new_checkpoint_goes_on_after_the_last_commit(spark, data_root, name):
+    data_dir, work = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="tidemark-runs-")
+    rows = lambda df: sorted(map(str, df.collect()))
+    job = _jobs()[name]
+    crashed = []
+
+    def crash(batch_id):
+        crashed.append(batch_id)
+        raise InjectedCrash("stop after output, before commit")
+
+    # A crash leaves output without a commit; the next checkpoint must neither count it nor miss its records.
+    with pytest.raises(Exception):
+        job(spark, data_dir, work, after_output=crash)
+    assert crashed == [0]
+    first = rows(job(spark, data_dir, work, checkpoint=f"{work}/second"))
+    assert first == rows(job(spark, data_dir, tempfile.mkdtemp(prefix="tidemark-runs-")))
+    assert first == rows(job(spark, data_dir, work, checkpoint=f"{work}/third"))
+    assert first == rows(job(spark, data_dir, work, checkpoint=f"{work}/second"))
+
+
+def _windows_of(log):
+    """Messages and senders per topic and window, worked out without Spark."""
+    found = {}
+    for r in brute.distinct_records([row.asDict() for row in log.select(*LOG_COLUMNS).withColumn("ms", F.unix_millis("arrival_ts")).collect()]):
+        good, sender, _, _ = brute.parse(r["value"])
+        if good and sender is not None:
+            for k in range(1, 7):
+                found.setdefault((r["topic"], (r["ms"] // 10_000 + k) * 10_000), []).append(sender)
+    return {(*key, len(senders), len(set(senders))) for key, senders in found.items()}
+
+
+def test_window_transforms_look_back_over_batches_and_checkpoints(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    log = spark.read.parquet(f"{data_dir}/log_records.parquet")
+    got = jobs.stream_transform_job(spark, data_dir).select("topic", "batch_time_ms", "messages", "senders").collect()
+    assert len(got) == len(set(got))
+    assert {tuple(row) for row in got} == _windows_of(log)
+
+
+def test_a_window_can_lose_its_rows_again(spark):
+    # Made-up messages: one sender, then a second one in the same window of a later batch.
+    work = tempfile.mkdtemp(prefix="tidemark-window-")
+    record = "select 'a' topic, 0 `partition`, {0}L offset, binary(null) key, binary('{{\"id\":\"s{0}\"}}') value, timestamp'2026-03-02T00:00:0{0}Z' arrival_ts, 0 timestamp_type"
+    only_one = lambda windowed: windowed.groupBy("batch_time_ms").agg(F.count_distinct("id").alias("senders")).where("senders = 1")
+    partitions = spark.sql("select 'a' topic, 1 partition_num")
+    sizes = []
+    for n in (1, 2):
+        spark.sql(record.format(n)).coalesce(1).write.mode("append").parquet(f"{work}/log")
+        sizes.append(jobs.run_stream_transform(spark, read_log_stream(spark, f"{work}/log"), partitions, only_one, work).count())
+    assert sizes == [6, 0]

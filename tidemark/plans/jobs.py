@@ -14,20 +14,25 @@ from pyspark.sql import functions as F
 from tidemark.functions.payload import message_minute
 from tidemark.operators import ledger as led
 from tidemark.operators import store as st
+from tidemark.operators.joins import bounded_broadcast
 from tidemark.operators.records import split_quarantine
 from tidemark.operators.windows import slice_counts, windows_from_slices
 from tidemark.sources.tables import Tables, read_log_stream, table_path
+from tidemark.streaming.block_table import BlockTable, add_counts
 from tidemark.streaming.counts import closed_minute_stream, minute_count_stream, redelivery_free_stream
 from tidemark.streaming.ledger_store import LedgerStore
 from tidemark.streaming.live import publish_live
 from tidemark.streaming.output_topic import OutputTopic
 from tidemark.streaming.pipeline import BatchTransform, ResumablePipeline
-from tidemark.workdir import new_work_dir
+from tidemark.streaming.windowed import WindowedOutput, WindowTransform, retained_columns
+from tidemark.workdir import new_work_dir, path_exists
 
 
 def _ledger_from_commits(spark: SparkSession, t: Tables, work: str) -> LedgerStore:
+    """The ledger of a work folder, filled from past commits when it is new."""
     store = LedgerStore(spark, f"{work}/ledger")
-    store.upsert(t.offset_commits)
+    if not path_exists(spark, f"{store.ranges_path}/_SUCCESS"):
+        store.upsert(t.offset_commits)
     return store
 
 
@@ -54,9 +59,8 @@ def minute_counts(msgs: DataFrame) -> DataFrame:
 
 
 def window_counts(slices: DataFrame) -> DataFrame:
-    """Counts per group, batch time and timestamp from the slice counts of many batches."""
-    sums = slices.groupBy("group_id", "slice", "timestamp").agg(F.sum("count").alias("count"))
-    return windows_from_slices(sums, ["group_id", "timestamp"]).select("group_id", "batch_time_ms", "timestamp", "count")
+    """Counts per group, batch time and timestamp from slice counts."""
+    return windows_from_slices(slices, ["group_id", "timestamp"]).select("group_id", "batch_time_ms", "timestamp", "count")
 
 
 def run_windowed_count_job(spark: SparkSession, data_dir: str, work: str, **kw) -> DataFrame:
@@ -64,12 +68,17 @@ def run_windowed_count_job(spark: SparkSession, data_dir: str, work: str, **kw)
 
     Writes one text folder per group and batch time with lines
     ``(timestamp,count)``, like the streaming app's batch outputs. A batch
-    writes the folders of all windows it changed before its offsets are committed.
+    writes the folders of all windows it changed before its offsets are committed. Running
+    totals lie in blocks of an hour, so a batch reads only the hours it adds to.
     """
-    def write_text(changed: DataFrame, so_far: DataFrame, _batch_id: int) -> None:
-        touched = window_counts(changed).select("group_id", "batch_time_ms").distinct()
+    totals = BlockTable(spark, f"{work}/window_totals", "block long, group_id string, batch_time_ms long, timestamp string, count long")
+
+    def write_text(slices: DataFrame, commits: int) -> None:
+        changes = window_counts(slices).withColumn("block", F.expr("batch_time_ms div 3600000"))
+        blocks = totals.update(changes, commits, add_counts("group_id", "batch_time_ms", "timestamp"))
+        touched = changes.select("group_id", "batch_time_ms").distinct()
         line = F.format_string("(%s,%d)", F.coalesce(F.col("timestamp"), F.lit("null")), F.col("count"))
-        (window_counts(so_far).join(touched, ["group_id", "batch_time_ms"], "left_semi")
+        (totals.read(commits + 1, blocks).join(touched, ["group_id", "batch_time_ms"], "left_semi")
          .select("group_id", "batch_time_ms", line.alias("value"))
          .repartition("group_id", "batch_time_ms").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
@@ -77,7 +86,7 @@ def run_windowed_count_job(spark: SparkSession, data_dir: str, work: str, **kw)
 
     pipe = _pipeline(spark, data_dir, timestamp_slice_counts, work, publish=write_text, **kw)
     pipe.run()
-    return window_counts(pipe.committed_output())
+    return totals.read(pipe.ledger.commits()).drop("block")
 
 
 def windowed_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +96,14 @@ def windowed_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_minute_count_publish_job(spark: SparkSession, data_dir: str, work: str, **kw) -> DataFrame:
     """Resume each group, count per minute and publish the new total of each changed minute, then commit."""
     topic = OutputTopic(spark, f"{work}/out_topic")
+    totals = BlockTable(spark, f"{work}/minute_totals", "block long, group_id string, minute string, count long")
 
-    def publish(changed: DataFrame, so_far: DataFrame, batch_id: int) -> None:
-        minutes = so_far.join(changed.select("group_id", "minute").distinct(), ["group_id", "minute"], "left_semi")
-        topic.publish(minutes.groupBy("group_id", "minute").agg(F.sum("count").alias("count")), batch_id)
+    def publish(counts: DataFrame, commits: int) -> None:
+        day = F.datediff(F.substring("minute", 1, 10).cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+        changes = counts.select(day.alias("block"), "group_id", "minute", "count")
+        blocks = totals.update(changes, commits, add_counts("group_id", "minute"))
+        changed = totals.read(commits + 1, blocks).join(changes.select("group_id", "minute"), ["group_id", "minute"], "left_semi")
+        topic.publish(changed, commits + 1)
 
     _pipeline(spark, data_dir, minute_counts, work, publish=publish, **kw).run()
     return topic.read()
@@ -125,6 +138,44 @@ def custom_batch_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def senders_per_topic(windowed: DataFrame) -> DataFrame:
+    """Example window transform: messages and distinct senders of each topic in every window."""
+    return windowed.where(F.col("id").isNotNull()).groupBy("topic", "batch_time_ms").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("id").alias("senders"))
+
+
+def run_stream_transform(spark: SparkSession, source: DataFrame, partitions: DataFrame, transform: WindowTransform,
+                         work: str, **kw) -> DataFrame:
+    """Run ``transform`` over the sliding windows of a message stream, from its first record.
+
+    ``partitions`` gives the ``partition_num`` of every topic to read. Each batch's messages and results are
+    written before its offset ranges are committed. Call it again on the same ``work`` folder to
+    go on, with the old checkpoint or a new one.
+    """
+    readers = partitions.select(F.lit("stream").alias("group_id"), "topic", F.lit(None).cast("timestamp").alias("ended_at"))
+    windows = WindowedOutput(spark, f"{work}/windows", transform)
+    pipe = ResumablePipeline(spark, source, LedgerStore(spark, f"{work}/ledger"), readers, partitions, work,
+                             retained_columns, publish=windows.publish, **kw)
+    pipe.run()
+    return windows.read(pipe.ledger.commits())
+
+
+def stream_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many senders each topic heard from in the last 60 seconds, per batch time.
+
+    The job stops halfway through every partition and goes on with a new checkpoint.
+    """
+    work = new_work_dir(spark, "stream-transform")
+    log = Tables(spark, data_dir).log_records
+    log.groupBy("topic", "partition").agg(F.expr("min(offset) + (max(offset) - min(offset)) div 2").alias("middle")).write.parquet(f"{work}/middles")
+    middles = spark.read.parquet(f"{work}/middles")
+    partitions = middles.groupBy("topic").agg((F.max("partition") + 1).alias("partition_num"))
+    stream = _log_stream(spark, data_dir)
+    half = stream.join(bounded_broadcast(middles), ["topic", "partition"]).where("offset < middle").drop("middle")
+    run_stream_transform(spark, half, partitions, senders_per_topic, work, checkpoint=f"{work}/first")
+    return run_stream_transform(spark, stream, partitions, senders_per_topic, work, checkpoint=f"{work}/second")
+
+
 # -- streaming counts --------------------------------------------------------
 
 def _log_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

@@ -15,9 +15,13 @@ every micro-batch ``foreachBatch``:
 
 A batch that fails part-way is re-run by Spark under the same batch id from
 the checkpoint, and overwrites what the failed attempt left, so output is
-neither lost nor duplicated. Readers take only batches the ledger lists.
-Counts are stored per batch and summed on read, so results do not depend on
-how the stream is cut into batches. The source delivers each partition in the
+neither lost nor duplicated. Output is numbered by the ledger's commits, and readers
+take only what the ledger has committed. Counts are stored per batch and summed on read,
+so results do not depend on how the stream is cut into batches.
+
+A checkpoint holds its own identity: the groups' run ids and the positions its batches
+start from. A new checkpoint over the same output and ledger is therefore a new run that
+goes on after the last commit, and repeats nothing. The source delivers each partition in the
 order of offsets from batch to batch, as a broker does; within a batch any order
 will do, and files present at the start make one batch.
 """
@@ -28,13 +32,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tidemark.functions.payload import MESSAGE_SCHEMA, with_message
 from tidemark.operators.joins import bounded_broadcast
 from tidemark.operators.ledger import (
     PARTITION_KEY,
     configured_partitions,
-    latest_ranges,
     register_topics,
     seed_rows,
 )
@@ -46,8 +50,8 @@ from tidemark.workdir import path_exists
 BatchTransform = Callable[[DataFrame], DataFrame]
 """User logic: parsed messages of one batch -> rows to write (keep group_id)."""
 
-Publisher = Callable[[DataFrame, DataFrame, int], None]
-"""Called with the batch's output rows, those of all batches so far, and the batch id."""
+Publisher = Callable[[DataFrame, int], None]
+"""Called with the batch's output rows and the number of commits before the batch."""
 
 
 class BadPayloadError(ValueError):
@@ -58,8 +62,8 @@ class ResumablePipeline:
     """Run a per-batch transform over each group's log with exactly-once output.
 
     ``source`` is any stream with the log's columns: files, or a broker's topics.
-    ``work_dir`` holds the checkpoint, the per-batch output, the quarantine
-    and the run ids; ``ledger`` is the offset ledger to resume from and
+    ``work_dir`` holds the per-batch output, the quarantine and, unless another folder
+    is given, the ``checkpoint``; ``ledger`` is the offset ledger to resume from and
     commit to. The transform gets the batch's good messages with columns
     ``group_id``, the log columns, ``id``, ``msg`` and ``timestamp``. ``bad_payloads`` is
     "quarantine", or "fail": then the first bad payload stops the run with a
@@ -69,7 +73,7 @@ class ResumablePipeline:
     def __init__(self, spark: SparkSession, source: DataFrame, ledger: LedgerStore,
                  subscriptions: DataFrame, topic_config: DataFrame, work_dir: str,
                  transform: BatchTransform, publish: Publisher | None = None, bad_payloads: str = "quarantine",
-                 after_output: Callable[[int], None] | None = None):
+                 after_output: Callable[[int], None] | None = None, checkpoint: str | None = None):
         if bad_payloads not in ("quarantine", "fail"):
             raise ValueError(f"bad_payloads is 'quarantine' or 'fail', not {bad_payloads!r}")
         self.spark = spark
@@ -82,26 +86,26 @@ class ResumablePipeline:
         self.publish = publish
         self.bad_payloads = bad_payloads
         self.after_output = after_output
-        self.checkpoint = f"{self.work_dir}/checkpoint"
+        self.checkpoint = (checkpoint or f"{self.work_dir}/checkpoint").rstrip("/")
         self.output_path = f"{self.work_dir}/output"
         self.quarantine_path = f"{self.work_dir}/quarantine"
-        self.runs_path = f"{self.work_dir}/runs"
-        self.start_path = f"{self.work_dir}/start_positions"
-        self.batch_starts = f"{self.work_dir}/batch_starts"
+        self.runs_path = f"{self.checkpoint}/run/ids"
+        self.start_path = f"{self.checkpoint}/run/start_positions"
+        self.batch_starts = f"{self.checkpoint}/run/batch_starts"
 
     # -- start-up -----------------------------------------------------------
 
     def register(self) -> None:
         """Seed (0, 0) ranges for configured partitions the ledger lacks."""
-        seeds = register_topics(self.ledger.raw(), self.subscriptions, self.topic_config)
+        seeds = register_topics(self.ledger.latest(), self.subscriptions, self.topic_config)
         if seeds.limit(1).count():
             self.ledger.append(seed_rows(seeds))
 
     def run_ids(self) -> DataFrame:
         """Each group's run id: fixed when the checkpoint is first created."""
-        if not path_exists(self.spark, self.runs_path):
+        if not path_exists(self.spark, f"{self.runs_path}/_SUCCESS"):
             groups = configured_partitions(self.subscriptions, self.topic_config).select("group_id").distinct()
-            last = self.ledger.raw().groupBy("group_id").agg(F.max("run_id").alias("r"))
+            last = self.ledger.latest().groupBy("group_id").agg(F.max("run_id").alias("r"))
             runs = groups.join(last, "group_id", "left").select(
                 "group_id", (F.coalesce(F.col("r"), F.lit(-1)) + 1).cast("int").alias("run_id")
             )
@@ -111,9 +115,10 @@ class ResumablePipeline:
     def positions(self) -> DataFrame:
         """Start offset per group and configured partition: end of last range."""
         parts = configured_partitions(self.subscriptions, self.topic_config)
-        last = latest_ranges(self.ledger.raw()).select(*PARTITION_KEY, F.col("until_offset").alias("next_offset"))
+        last = self.ledger.latest().select(*PARTITION_KEY, F.col("until_offset").alias("next_offset"))
         return parts.join(last, PARTITION_KEY, "left").select(
-            *PARTITION_KEY, F.coalesce(F.col("next_offset"), F.lit(0)).cast("bigint").alias("next_offset")
+            *PARTITION_KEY, F.coalesce(F.col("next_offset"), F.lit(0)).cast("bigint").alias("next_offset"),
+            F.lit(self.ledger.commits()).cast("bigint").alias("commits"),
         )
 
     def start_positions(self) -> DataFrame:
@@ -122,7 +127,7 @@ class ResumablePipeline:
         The stream joins against this stored table, so the filter stays the
         same in every micro-batch and after a restart.
         """
-        if not path_exists(self.spark, self.start_path):
+        if not path_exists(self.spark, f"{self.start_path}/_SUCCESS"):
             self.positions().write.mode("overwrite").parquet(self.start_path)
         return self.spark.read.parquet(self.start_path)
 
@@ -130,26 +135,24 @@ class ResumablePipeline:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         starts = self._batch_start(batch_id)
+        first = starts.select("commits").first()
+        commits = first.commits if first else 0
         fresh = batch.join(bounded_broadcast(starts), PARTITION_KEY).where(F.col("offset") >= F.col("next_offset"))
         rows = fresh.select(batch.columns).distinct().persist()
         try:
             good, bad = split_quarantine(rows)
             if self.bad_payloads == "fail":
                 self._stop_at_bad(bad)
-            tagged = F.lit(batch_id).cast("bigint")
-            (bad.withColumn("batch_id", tagged).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.quarantine_path))
+            place = f"commit={commits + 1}"
+            bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/{place}")
             msgs = with_message(good).drop("text", "good")
             out = self.transform(msgs).join(bounded_broadcast(self.run_ids()), "group_id")
-            (out.withColumn("batch_id", tagged).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_id", "batch_id").parquet(self.output_path))
+            out.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{self.output_path}/{place}")
             if self.publish is not None:
-                so_far = self.committed_output(open_batch=batch_id)
-                self.publish(so_far.where(F.col("batch_id") == batch_id), so_far, batch_id)
+                self.publish(self.spark.read.schema(self._output_schema()).parquet(f"{self.output_path}/{place}"), commits)
             if self.after_output is not None:
                 self.after_output(batch_id)
-            self._commit(rows, starts, batch_id)
+            self._commit(rows, starts, batch_id, commits)
         finally:
             rows.unpersist()
 
@@ -169,7 +172,7 @@ class ResumablePipeline:
             self.positions().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def _commit(self, rows: DataFrame, pos: DataFrame, batch_id: int) -> None:
+    def _commit(self, rows: DataFrame, pos: DataFrame, batch_id: int, commits: int) -> None:
         """One range per configured partition; idle partitions get an empty one."""
         seen = rows.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("top"))
         now = F.current_timestamp()
@@ -184,7 +187,7 @@ class ResumablePipeline:
                 now.alias("committed_at"),
             )
         )
-        self.ledger.commit_batch(ranges)
+        self.ledger.commit_batch(ranges, commits)
 
     # -- run ------------------------------------------------------------------
 
@@ -206,15 +209,15 @@ class ResumablePipeline:
             query.awaitTermination()
         return query
 
-    def committed_output(self, open_batch: int | None = None) -> DataFrame:
-        """Output rows of the batches the ledger lists as committed, and of ``open_batch``."""
+    def _output_schema(self) -> StructType:
         fields = f"group_id string, {LOG_SCHEMA}, {MESSAGE_SCHEMA}"
         columns = self.transform(self.spark.createDataFrame([], fields)).schema
-        schema = columns.add("run_id", "integer").add("batch_id", "long")
+        return StructType([*columns, StructField("run_id", IntegerType()), StructField("batch_id", LongType())])
+
+    def committed_output(self) -> DataFrame:
+        """Output rows of all batches that the ledger has committed."""
+        schema = self._output_schema()
         if not path_exists(self.spark, self.output_path):
             return self.spark.createDataFrame([], schema)
-        out = self.spark.read.schema(schema).parquet(self.output_path)
-        done = self.ledger.committed_batches()
-        if open_batch is not None:
-            done = done.unionByName(self.run_ids().select("group_id", "run_id", F.lit(open_batch).cast("bigint").alias("batch_id")))
-        return out.join(done, ["group_id", "run_id", "batch_id"], "left_semi")
+        out = self.spark.read.schema(StructType([*schema, StructField("commit", LongType())])).parquet(self.output_path)
+        return out.where(F.col("commit") <= self.ledger.commits()).drop("commit")
