@@ -1,5 +1,7 @@
 """Ledger reports against their DuckDB statements, and store import checks."""
 
+import tempfile
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from tidemark.operators.ledger_sql import LEDGER_SQL
 from tidemark.sql import ORACLE_SQL
 from tidemark.operators import ledger
 from tidemark.plans import jobs, reports
+from tidemark.streaming.ledger_store import LedgerStore
 
 TABLES = ["log_records", "offset_commits", "offset_store", "topic_config", "subscriptions"]
 
@@ -94,3 +97,24 @@ def test_store_to_ledger_import_runs_twice_without_change(spark, data_dir):
     assert once == again
     keys = [(g, t, p) for g, t, p, *_ in once]
     assert len(keys) == len(set(keys))
+
+
+def test_latest_ranges_take_bounded_reads_and_survive_a_crash_between_two_writes(spark):
+    # Made-up commits of one group.
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="tidemark-latest-"))
+    row = "select 'g' group_id, {run} run_id, {batch}L batch_id, current_timestamp() batch_time, 't' topic, {part} `partition`, {begin}L from_offset, {end}L until_offset, current_timestamp() committed_at"
+    commit = lambda **at: spark.sql(row.format(**at))
+    ends = lambda: {(r.partition, r.until_offset, r.commits) for r in store.latest().collect()}
+    assert ends() == set() and store.commits() == 0
+    store.upsert(commit(run=0, batch=0, part=0, begin=0, end=5))
+    for n in range(12):
+        store.commit_batch(commit(run=1, batch=n, part=n % 2, begin=n, end=100 + n))
+    assert ends() == {(0, 110, 12), (1, 111, 12)}
+    assert len(store.latest().inputFiles()) == 1
+    # A batch that commits again replaces its first attempt.
+    store.commit_batch(commit(run=1, batch=11, part=1, begin=11, end=120), commits=11)
+    assert ends() == {(0, 110, 12), (1, 120, 12)} and store.raw().count() == 13
+    # A crash after a commit's rows and before its snapshot: the rows count.
+    store._note_write()
+    commit(run=1, batch=12, part=0, begin=110, end=130).write.parquet(f"{store.commits_path}/commit=13")
+    assert ends() == {(0, 130, 13), (1, 120, 13)}

@@ -42,3 +42,19 @@ def test_payload_status(statuses, text, status):
 def test_escaped_text_in_a_string_stays(spark):
     rows = spark.createDataFrame([(bytearray(rb'{"msg":"\\uD83D\\uDE00"}'),)], "value binary")
     assert with_message(rows).first().msg == "\\uD83D\\uDE00"
+
+
+@pytest.mark.parametrize(("value", "text"), [
+    ("1772409600.123", "1772409600.123"), ("1.10", "1.10"), ("-2.50E+3 ", "-2.50E+3"), ("12345678901234567890123", "12345678901234567890123"),
+    ("7", "7"), ("true", "true"), ('"1.10"', "1.10"), ('{"a": [1.10, "x: 2.0", {"b":3e5}]}', '{"a":[1.10,"x: 2.0",{"b":3e5}]}'),
+    ('"say \\": 1.50, \\""', 'say ": 1.50, "'), ('"' + "long 1.5 " * 20_000 + '"', "long 1.5 " * 20_000),
+])
+def test_numbers_stay_as_written(spark, value, text):
+    payload = f'{{"id": {value}, "msg": 0.50, "timestamp":null}}'
+    row = with_message(spark.createDataFrame([(bytearray(payload.encode()),)], "value binary")).first()
+    assert (row.good, row.id, row.msg, row.timestamp) == (True, text, "0.50", None)
+
+
+@pytest.mark.parametrize("payload", ['{"id":01.5}', '{"id":1.}', '{"id":-.5}', '{1.5:2}', '{"id":1.5x}', '{"id":1.5 2.5}'])
+def test_malformed_numbers_stay_malformed(spark, payload):
+    assert not with_message(spark.createDataFrame([(bytearray(payload.encode()),)], "value binary")).first().good

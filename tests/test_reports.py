@@ -6,6 +6,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.audit import audit_minute_counts
 from tidemark.plans import reports
 
 
@@ -154,3 +155,15 @@ def test_catchup_plan(spark, data_dir):
     got = {(r.group_id, r.topic, r.partition, r.batch_no): (r.from_offset, r.until_offset, r.records)
            for r in reports.catchup_plan(spark, data_dir).collect()}
     assert got == brute.catchup_plan(_log(data_dir), *_ledger(data_dir))
+
+
+def test_a_message_from_a_far_off_year_does_not_stop_the_audit(spark):
+    # Made-up messages of one sender, one a minute, the last dated wrongly.
+    times = ["2026-03-02 00:00:00", "2026-03-02 00:01:00", "2026-03-02 00:03:00", "9999-12-31 23:59:00"]
+    log = spark.createDataFrame([("t", 0, i, bytearray(f'{{"id":"a","timestamp":"{at}"}}'.encode())) for i, at in enumerate(times)],
+                                "topic string, partition int, offset long, value binary")
+    config = spark.createDataFrame([("t", 60_000)], "topic string, cadence_ms int")
+    found = audit_minute_counts(log, config)
+    start = F.date_format(F.from_utc_timestamp(F.to_utc_timestamp("window_start", F.current_timezone()), "UTC"), "yyyy-MM-dd HH:mm")
+    assert {tuple(r) for r in found.select(start, "count", "lost").where("window_start < '2026-03-03'").limit(2).collect()} == {
+        ("2026-03-02 00:02", 0, 1), ("2026-03-02 00:04", 0, 1)}

@@ -33,6 +33,15 @@ _BLANK = r"^[ \t\n\r\f\u000B]*\z"
 _MESSAGE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{3})?\z"
 
 
+# A number with a fraction or exponent, which the parser would write in another form.
+_REWRITTEN_NUMBER = r"[:,\[][ \t\r\n]*-?[0-9]+[.eE]"
+# Everything up to the next number outside strings, and that number, if it's a value.
+_NEXT_NUMBER = (r"(?s)\G((?:[^\"0-9-]++|\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\")*+)"
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*+[,}\]])")
+#: A private-use character that marks numbers while they are parsed as strings.
+_NUMBER = "\uE0F1"
+
+
 def decode_utf8(col: Column) -> Column:
     """Bytes to text; each invalid UTF-8 sequence becomes U+FFFD."""
     return F.make_valid_utf8(col.cast("string"))
@@ -44,10 +53,21 @@ def has_invalid_utf8(col: Column) -> Column:
 
 
 def parse_message(text: Column) -> Column:
-    """Parse decoded text as the one element of ``payload``; ``closed`` is 1 if nothing follows it."""
+    """Parse decoded text as the one element of ``payload``; ``closed`` is 1 if nothing follows it.
+
+    Where there are numbers like 1.10, all go through the parser as marked strings, see :func:`_as_written`.
+    """
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER}$2"')
+    text = F.when(F.regexp_like(text, F.lit(_REWRITTEN_NUMBER)), quoted).otherwise(text)
     return F.from_json(F.concat(F.lit('{"payload":['), text, F.lit('],"closed":1}')), _PARSE_SCHEMA, _JSON_OPTIONS)
 
 
+def _as_written(field: Column) -> Column:
+    """Take the marks off numbers, in nested JSON text with their quotes."""
+    bare = F.regexp_replace(F.regexp_replace(field, f'"{_NUMBER}([0-9.eE+-]+)"', "$1"), f"^{_NUMBER}(?=[0-9.eE+-]+$)", "")
+    return F.when(F.contains(field, F.lit(_NUMBER)), bare).otherwise(field)
+
+
 def is_one_json_value(text: Column) -> Column:
     """True if ``text`` is one JSON value of any kind with nothing after it.
 
@@ -120,7 +140,8 @@ def with_message(df: DataFrame, value_col: str = "value") -> DataFrame:
     good = is_json_object(F.col("text"), F.col("_parsed"))
     out = out.withColumn("good", good)
     for name in ("id", "msg", "timestamp"):
-        out = out.withColumn(name, F.when(F.col("good"), _unescape_surrogates(F.col("_parsed")["payload"][0][name])))
+        out = out.withColumn(name, F.when(
+            F.col("good"), _as_written(_unescape_surrogates(F.col("_parsed")["payload"][0][name]))))
     return out.drop("_parsed")
 
 

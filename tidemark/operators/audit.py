@@ -25,6 +25,9 @@ from tidemark.operators.ledger import (
 from tidemark.operators.records import timed_messages
 from tidemark.operators.sequence import OFFSET_CHUNK
 
+#: Empty windows written out at a time.
+_CHUNK = 10_000
+
 
 def record_coverage(points: DataFrame, ranges: DataFrame, keys: list[str],
                     chunk: int = OFFSET_CHUNK, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -277,12 +280,17 @@ def audit_minute_counts(log: DataFrame, topic_config: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count"),
         F.count_distinct("timestamp").alias("distinct_messages"),
     )
-    span = per.groupBy("topic", "id", "w_ms", "cadence_ms").agg(F.min("win").alias("lo"), F.max("win").alias("hi"))
-    spine = span.where(F.col("hi") - F.col("lo") >= 2).select(
-        "topic", "id", "w_ms", "cadence_ms", F.explode(F.sequence(F.col("lo") + 1, F.col("hi") - 1)).alias("win")
-    )
-    full = spine.join(per.select("topic", "id", "win", "count", "distinct_messages"), ["topic", "id", "win"], "left")
-    full = full.fillna(0, ["count", "distinct_messages"])
+    # Windows between two that hold messages are empty. A far-off date leaves a very long gap, so it's cut into
+    # chunks first and never held as one array.
+    by_time = Window.partitionBy("topic", "id").orderBy("win")
+    per = per.withColumns({"before": F.lag("win").over(by_time), "after": F.lead("win").over(by_time)})
+    chunks = per.where(F.col("after") - F.col("win") >= 2).select(
+        "topic", "id", "w_ms", "cadence_ms", F.col("after"),
+        F.explode(F.sequence(F.col("win") + 1, F.col("after") - 1, F.lit(_CHUNK))).alias("chunk"))
+    empty = chunks.select("topic", "id", "w_ms", "cadence_ms", F.explode(F.sequence(
+        F.col("chunk"), F.least(F.col("chunk") + _CHUNK, F.col("after")) - 1)).alias("win"),
+        F.lit(0).cast("long").alias("count"), F.lit(0).cast("long").alias("distinct_messages"))
+    full = per.where(F.col("before").isNotNull() & F.col("after").isNotNull()).select(empty.columns).union(empty)
     expected = F.call_function("div", F.col("w_ms"), F.col("cadence_ms").cast("bigint"))
     full = full.withColumn("expected", expected)
     full = full.withColumn("lost", F.greatest(F.lit(0), F.col("expected") - F.col("distinct_messages")))

@@ -86,7 +86,10 @@ class LedgerStore:
             first = slot.select("write").first()
             if first and first.write == write:
                 return slot
-        self._write_slot(self._last(self.raw()), write, self._commits_in_history())
+        last = self._last(self.raw())
+        if last.isEmpty():
+            return self.spark.createDataFrame([], _LATEST)
+        self._write_slot(last, write, self._commits_in_history())
         return self.spark.read.schema(_LATEST).parquet(path)
 
     @staticmethod
@@ -142,7 +145,8 @@ class LedgerStore:
         A batch that commits again gives the number it gave before, and replaces its earlier attempt.
         """
         before = self.latest()
-        known = self.commits()
+        first = before.select("commits").first()
+        known = first.commits if first else 0
         number = (known if commits is None else commits) + 1
         path = f"{self.commits_path}/commit={number}"
         write = self._note_write()
