@@ -8,6 +8,8 @@ folder replaces what it wrote before and never duplicates it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from tidemark.operators import ledger as led
 from tidemark.operators import store as st
 from tidemark.operators.joins import bounded_broadcast
 from tidemark.operators.records import split_quarantine
+from tidemark.operators.recovery import position_rows
 from tidemark.operators.windows import slice_counts, windows_from_slices
+from tidemark.sources.broker import broker_starts, broker_stream, find_broker
 from tidemark.sources.tables import Tables, read_log_stream, table_path
 from tidemark.streaming.block_table import BlockTable, add_counts
 from tidemark.streaming.counts import closed_minute_stream, minute_count_stream, redelivery_free_stream
@@ -27,6 +31,8 @@ from tidemark.streaming.pipeline import BatchTransform, ResumablePipeline
 from tidemark.streaming.windowed import WindowedOutput, WindowTransform, retained_columns
 from tidemark.workdir import new_work_dir, path_exists
 
+_log = logging.getLogger(__name__)
+
 
 def _ledger_from_commits(spark: SparkSession, t: Tables, work: str) -> LedgerStore:
     """The ledger of a work folder, filled from past commits when it is new."""
@@ -37,10 +43,12 @@ def _ledger_from_commits(spark: SparkSession, t: Tables, work: str) -> LedgerSto
 
 
 def _pipeline(spark: SparkSession, data_dir: str, transform: BatchTransform, work: str,
-              **kw) -> ResumablePipeline:
+              source: DataFrame | None = None, **kw) -> ResumablePipeline:
+    """The pipeline over a data set's groups; ``source`` replaces its log as the stream to read."""
     t = Tables(spark, data_dir)
     store = _ledger_from_commits(spark, t, work)
-    return ResumablePipeline(spark, _log_stream(spark, data_dir), store, t.subscriptions, t.topic_config, work, transform, **kw)
+    source = _log_stream(spark, data_dir) if source is None else source
+    return ResumablePipeline(spark, source, store, t.subscriptions, t.topic_config, work, transform, **kw)
 
 
 # -- the streaming apps -----------------------------------------------------
@@ -113,6 +121,36 @@ def minute_count_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_minute_count_publish_job(spark, data_dir, new_work_dir(spark, "minute-publish"))
 
 
+def run_broker_minute_count(spark: SparkSession, servers: str, held: DataFrame, data_dir: str, work: str, **kw) -> DataFrame:
+    """Publish minute counts from a live broker, going on from each group's committed positions.
+
+    ``held`` lists the records the broker still has (topic, partition, offset). Positions it can't serve are logged
+    before anything is read; a group ahead of a partition's end is set back to it in the ledger. Offsets
+    are committed there after each batch's output. Raises
+    :class:`~tidemark.sources.broker.BrokerUnavailableError` if no broker answers.
+    """
+    find_broker(servers)
+    t = Tables(spark, data_dir)
+    ledger = _ledger_from_commits(spark, t, work)
+    starts = broker_starts(held, ledger.latest().drop("commits", "write"), t.subscriptions, t.topic_config)
+    starts.write.mode("overwrite").parquet(f"{work}/starts")
+    starts = spark.read.parquet(f"{work}/starts")
+    for state, n in starts.where("state in ('expired', 'ahead')").groupBy("state").count().collect():
+        _log.warning("%d positions are %s; see %s/starts", n, state, work)
+    ahead = starts.where("state = 'ahead'").withColumnRenamed("start_offset", "new_offset")
+    if not ahead.isEmpty():
+        ledger.append(position_rows(ahead, ledger.latest()))
+    return run_minute_count_publish_job(spark, data_dir, work, source=broker_stream(spark, servers, starts), **kw)
+
+
+def broker_start_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each group would start on a broker that holds the log's records, and what waits there."""
+    t = Tables(spark, data_dir)
+    path = f"{new_work_dir(spark, 'broker-start')}/starts"
+    broker_starts(t.log_records, t.offset_commits, t.subscriptions, t.topic_config).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def message_counts_by_sender(msgs: DataFrame) -> DataFrame:
     """Example user transform: messages and payload bytes per group, topic and id."""
     return msgs.groupBy("group_id", "topic", "id").agg(
