@@ -23,9 +23,9 @@ from tidemark.operators.windows import slice_counts, windows_from_slices
 from tidemark.sources.broker import broker_starts, broker_stream, find_broker
 from tidemark.sources.tables import Tables, read_log_stream, table_path
 from tidemark.streaming.block_table import BlockTable, add_counts
-from tidemark.streaming.counts import closed_minute_stream, minute_count_stream, redelivery_free_stream
+from tidemark.streaming.counts import closed_minute_stream, redelivery_free_stream
 from tidemark.streaming.ledger_store import LedgerStore
-from tidemark.streaming.live import publish_live
+from tidemark.streaming.live import MinuteCounts, publish_live
 from tidemark.streaming.output_topic import OutputTopic
 from tidemark.streaming.pipeline import BatchTransform, ResumablePipeline
 from tidemark.streaming.windowed import WindowedOutput, WindowTransform, retained_columns
@@ -228,22 +228,10 @@ def live_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stream_minute_counts(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
-    """Running per-minute counts, kept in a checkpoint; returns the final table.
-
-    Each micro-batch writes the complete running result, replacing the
-    previous one, so a restart from the checkpoint neither repeats nor loses
-    counts.
-    """
-    out = f"{work}/minute_counts"
-
-    def write(df: DataFrame, _batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(out)
-
-    query = (minute_count_stream(_log_stream(spark, data_dir)).writeStream.outputMode("complete")
-             .foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    """Messages per minute, counted batch by batch; a restart from the work folder neither repeats nor loses counts."""
+    counts = MinuteCounts(_log_stream(spark, data_dir), work)
+    counts.start(available_now=True).awaitTermination()
+    return counts.read()
 
 
 def stream_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:

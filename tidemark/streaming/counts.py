@@ -1,24 +1,11 @@
-"""Streaming per-minute counts and redelivery removal on message time."""
+"""Closed per-minute counts and redelivery removal within a watermark on message time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.payload import message_minute, message_time, with_message
-
-
-def minute_count_stream(stream: DataFrame) -> DataFrame:
-    """Running count of messages per minute of message time.
-
-    Exported copies of a record are dropped with a streaming dedupe on the
-    record's coordinates; bad payloads and records without a message time
-    are left out. Late records still count in their own minute.
-    """
-    rows = stream.dropDuplicates(["topic", "partition", "offset"])
-    parsed = with_message(rows).where(F.col("good"))
-    minutes = parsed.select(message_minute(F.col("timestamp")).alias("minute")).where(F.col("minute").isNotNull())
-    return minutes.groupBy("minute").agg(F.count(F.lit(1)).alias("count"))
+from tidemark.functions.payload import message_time, with_message
 
 
 def closed_minute_stream(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
