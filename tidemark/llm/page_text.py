@@ -3,14 +3,18 @@
 Pages of one host share a template. Each page is compared with the page whose URL path
 lies next to its own: both become lists of lines, the longest common subsequence aligns
 them, and lines that both have are template and go. Markup that names itself as
-navigation, footer, advert, form or the like goes in any case. If two pages share most of
-their article text, one is a copy of the other and both keep the paragraphs of the article.
+navigation, footer, advert, form or the like goes in any case.
+
+Articles on one subject share lines too. So a paragraph of an article goes only if the pages on
+both sides have it, and headings and labels stay. If two pages share most of their article text, one is a
+copy of the other, which says nothing about paragraphs.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,6 +34,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "u", "var", "wbr"}
 #: Blocks that are text of an article by their own markup.
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "pre", "blockquote", "figcaption"}
+#: Of these, headings and labels, which articles of one kind have in common.
+LABELS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt", "th"}
 #: Elements that hold the page or its article, whatever their names say.
 HOLDERS = {"html", "body", "main", "article"}
 #: Whole names in class, id and role of elements that are not article text. Names of a state, like has-sidebar, are others.
@@ -51,29 +57,34 @@ def named_aside(name: str, attributes: str) -> bool:
     return any(SIDE_NAME.fullmatch(token) for found in NAMES.findall(attributes) for token in "".join(found).split())
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """The blocks of text outside dropped elements, each with whether its markup vouches for it.
+#: How far markup vouches for a block as article text.
+PARAGRAPH, LABEL = 1, 2
+
+
+def page_lines(page: str) -> list[tuple[str, int]]:
+    """The blocks of text outside dropped elements, each with ``PARAGRAPH``, ``LABEL`` or 0.
 
     If the page has an article or main element, only blocks inside one count. References
     are decoded, white space inside a block becomes one space, empty blocks go.
     """
-    lines: list[tuple[str, bool, bool]] = []
+    lines: list[tuple[str, bool, int]] = []
     parts: list[str] = []
     stack: list[tuple[str, bool]] = []  # open elements and whether they are dropped
-    article = dropped = 0
-    prose = False
+    open_names: Counter[str] = Counter()
+    article = dropped = prose = 0
 
     def close_block() -> None:
         nonlocal prose
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, article > 0, article > 0 and prose))
+            lines.append((text, article > 0, prose if article else 0))
         parts.clear()
-        prose = False
+        prose = 0
 
     def pop() -> None:
         nonlocal article, dropped
         name, side = stack.pop()
+        open_names[name] -= 1
         dropped -= side
         article -= name in ("article", "main")
 
@@ -93,7 +104,7 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
         elif name not in INLINE:
             close_block()
         if mark[1]:
-            if any(name == open_name for open_name, _ in stack):
+            if open_names[name]:
                 while stack[-1][0] != name:
                     pop()
                 pop()
@@ -106,9 +117,11 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             side = name in DROPPED or bool(mark[3] and named_aside(name, mark[3]))
             side |= name == "header" and not article
             stack.append((name, side))
+            open_names[name] += 1
             dropped += side
             article += name in ("article", "main")
-            prose = name in PROSE or prose and name in INLINE
+            if name not in INLINE:
+                prose = LABEL if name in LABELS else PARAGRAPH if name in PROSE else 0
     close_block()
     inside = any(line[1] for line in lines)
     return [(text, sure) for text, within, sure in lines if within or not inside]
@@ -117,8 +130,24 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
 def shared_lines(own: list[int], other: list[int]) -> set[int]:
     """Positions in ``own`` that a longest common subsequence with ``other`` matches.
 
-    Rows of the table are kept as differences in the bits of one integer each.
+    Lines of one side only and equal ends of both sides need no table. Its rows are kept
+    as differences in the bits of one integer each.
     """
+    both = set(own).intersection(other)
+    places = [i for i, line in enumerate(own) if line in both]
+    own, other = [own[i] for i in places], [line for line in other if line in both]
+    start = end = 0
+    while start < min(len(own), len(other)) and own[start] == other[start]:
+        start += 1
+    while end < min(len(own), len(other)) - start and own[-1 - end] == other[-1 - end]:
+        end += 1
+    middle = slice(start, len(own) - end)
+    inner = aligned(own[middle], other[start:len(other) - end])
+    return {*places[:start], *(places[start + i] for i in inner), *places[len(own) - end:]}
+
+
+def aligned(own: list[int], other: list[int]) -> set[int]:
+    """Positions in ``own`` of a longest common subsequence."""
     where: dict[int, int] = {}
     for j, line in enumerate(other):
         where[line] = where.get(line, 0) | 1 << j
@@ -144,35 +173,41 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
     return matched
 
 
-def _hashes(lines: list[tuple[str, bool]]) -> list[int]:
+def _hashes(lines: list[tuple[str, int]]) -> list[int]:
     return [xxhash.xxh64_intdigest(text) >> 1 for text, _ in lines]
 
 
-def article_size(lines: list[tuple[str, bool]]) -> int:
+def article_size(lines: list[tuple[str, int]]) -> int:
     return sum(len(text) for text, sure in lines if sure)
 
 
-def own_text(lines: list[tuple[str, bool]], near_lines: list[int], near_size: int) -> str:
-    """The lines that the neighbour lacks; of copied articles, and of pages with no line of their own, all.
+def own_text(lines: list[tuple[str, int]], near: list[tuple[list[int], int]]) -> str:
+    """The page's own lines; all, if it has none.
 
-    Articles are copies if they share over half of the shorter one's text.
+    ``near`` holds the hashes of lines and the size of the article of up to two pages, the nearest first. A
+    paragraph is shared if all of them have it, but for copies; these share over half of the shorter article.
     """
-    shared = shared_lines(_hashes(lines), near_lines)
-    common = article_size([line for i, line in enumerate(lines) if i in shared])
-    copied = 2 * common > min(article_size(lines), near_size)
-    return "\n".join([t for i, (t, sure) in enumerate(lines) if i not in shared or sure and copied] or [t for t, _ in lines])
+    if not near:
+        return "\n".join(text for text, _ in lines)
+    hashes = _hashes(lines)
+    shared = [shared_lines(hashes, near_lines) for near_lines, _ in near]
+    others = [found for found, (_, size) in zip(shared, near, strict=True)
+              if 2 * article_size([lines[i] for i in found]) <= min(article_size(lines), size)]
+    repeated = set.intersection(*others) if others else set()
+    gone = {0: shared[0], PARAGRAPH: repeated, LABEL: set()}
+    return "\n".join([text for i, (text, sure) in enumerate(lines) if i not in gone[sure]] or [text for text, _ in lines])
 
 
 def nearest_pages(pages: DataFrame, id_col: str, url_col: str) -> DataFrame:
-    """Each page's id and the id of its neighbour by path within the host, if there is one.
+    """Each page's id with the ids of its neighbours by path within the host, and their ``place``.
 
     Pages are sorted once by host, path and id over the whole cluster and numbered; numbers
-    one apart are joined. Of the two neighbours the one sharing the longer start of the
-    path counts, or else the one before.
+    one apart are joined. The neighbour sharing the longer start of the path has the smaller
+    place, or else the one before. Pages without an address have no neighbours.
     """
     spark = pages.sparkSession
     address = F.regexp_extract(F.lower(F.coalesce(F.col(url_col), F.lit(""))), r"^(?:[a-z]+://)?(?:www\.)?([^?#]*)", 1)
-    line = pages.select(address.alias("address"), F.col(id_col).alias("id")).orderBy("address", "id")
+    line = pages.select(address.alias("address"), F.col(id_col).alias("id")).where("address != ''").orderBy("address", "id")
     numbered = spark.createDataFrame(
         line.rdd.zipWithIndex().map(lambda row: (row[0][1], row[0][0], row[1])),
         f"id {line.schema['id'].dataType.simpleString()}, address string, number long")
@@ -191,13 +226,13 @@ def nearest_pages(pages: DataFrame, id_col: str, url_col: str) -> DataFrame:
 
     pairs = both.withColumn("after", F.lit(0)).unionByName(back.withColumn("after", F.lit(1)))
     pairs = pairs.withColumn("common", common("address", "near_address")).where("common >= 0")
-    return pairs.groupBy("id").agg(F.max_by("near_id", F.struct("common", -F.col("after"))).alias("near_id"))
+    return pairs.select("id", "near_id", F.struct(-F.col("common"), "after").alias("place"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: its id, url and text, blocks joined by line feeds.
 
-    Null and empty pages give an empty text. Of the neighbour only the hashes of lines and
+    Null and empty pages give an empty text. Of the neighbours only the hashes of lines and
     the size of the article travel. If all lines of a page are shared, the pages are copies and
     nothing is deleted. Ids shall be unique; other columns
     are left out.
@@ -214,14 +249,15 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     def text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, near, size in zip(*(batch.column(c) for c in ("html", "near_lines", "near_size")), strict=True):
-                texts.append(own_text(page_lines(page.as_py() or ""), near.as_py() or [], size.as_py() or 0))
+            for page, near in zip(batch.column("html"), batch.column("near"), strict=True):
+                templates = [(each["near_lines"], each["near_size"]) for each in near.as_py() or []]
+                texts.append(own_text(page_lines(page.as_py() or ""), templates))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              names=[id_col, "url", "text"])
 
     signatures = pages.select(id_col, html_col).where(F.length(html_col) > 0).mapInArrow(
         described, f"near_id {kind}, near_lines array<long>, near_size long")
-    templates = nearest_pages(pages, id_col, url_col).join(signatures, "near_id").select(
-        F.col("id").alias("page"), "near_lines", "near_size")
+    templates = nearest_pages(pages, id_col, url_col).join(signatures, "near_id").groupBy(F.col("id").alias("page")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "near_lines", "near_size"))).alias("near"))  # two at most
     whole = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     return whole.join(templates, "page", "left").mapInArrow(text, f"`{id_col}` {kind}, url string, text string")
