@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import cut_lineage
+
 ASSIGN = re.compile(
     r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -42,6 +44,8 @@ RANK = {word: i for i, word in enumerate(COMMON_WORDS, 1)}
 LONGEST_WORD = 24
 #: Most words taken from a corpus, about 5 MB in each Python process, and the documents that have to hold one.
 CORPUS_WORDS, LEAST_DOCS = 50_000, 5
+#: Levels of document counts from one count to its double.
+LEVELS = 32
 #: Words that sentences need and passphrases don't.
 FUNCTION_WORDS = frozenset(
     "a an and are as at be been but by can cannot do does for from has have if in is it may must no not of on or please "
@@ -116,14 +120,42 @@ def hard_to_guess(value: str, least_cost: float, ranks: dict[str, int]) -> bool:
     return guess_cost(value, ranks) >= min(least_cost, LEAST_PER_CHARACTER * len(value))
 
 
+def prose_words(text: Column) -> Column:
+    """The distinct words of a text, lower-cased, that may be prose.
+
+    A secret can be copied as often as a common word. So words inside credential contexts count only
+    if they are spelled like words: with enough vowels and no long run of consonants.
+    """
+    mark = "\x01"
+    context = CONTEXT.pattern.replace("(?ai:", "(?i:")
+    parts = F.split(F.regexp_replace(F.translate(F.lower(text), mark, " "), context, f"{mark}$0{mark}"), mark)
+
+    def words(inside: int) -> Column:
+        return F.split(F.array_join(F.filter(parts, lambda _, i: i % 2 == inside), " "), r"[^\p{L}\p{M}\p{N}]+")
+
+    def spelled(word: Column) -> Column:
+        vowels_enough = 10 * F.length(F.translate(word, "aeiouy", "")) <= 7 * F.length(word)
+        return word.rlike("[^a-z]") | vowels_enough & ~word.rlike("[^aeiouy]{4}")
+
+    return F.array_union(words(0), F.filter(words(1), spelled))
+
+
 def corpus_ranks(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
-    """Ranks of the ``CORPUS_WORDS`` words that most documents hold, and of common password words.
+    """Ranks of the words that most documents hold, ``CORPUS_WORDS`` at most, and of common password words.
 
-    Only whole words of letters count, so parts of keys don't become words.
+    Only whole words of letters count, so parts of keys don't become words. Words are taken by levels of their
+    document counts, as many levels as fit.
     """
-    words = F.array_distinct(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{M}\p{N}]+"))
-    counts = docs.select(F.explode(words).alias("word")).where(rf"word rlike '^\\p{{L}}{{3,{LONGEST_WORD}}}$'").groupBy("word").count()
-    top = counts.where(F.col("count") >= LEAST_DOCS).orderBy(F.desc("count"), "word").limit(CORPUS_WORDS).collect()
+    words = docs.select(F.explode(prose_words(F.col(text_col))).alias("word"))
+    counts = words.where(rf"word rlike '^\\p{{L}}{{3,{LONGEST_WORD}}}$'").groupBy("word").count().where(F.col("count") >= LEAST_DOCS)
+    counts = cut_lineage(counts.withColumn("level", F.floor(F.log2("count") * LEVELS)))
+    total, least = 0, math.inf
+    for level, size in sorted(counts.groupBy("level").agg(F.count("*")).collect(), reverse=True):
+        total += size
+        if total > CORPUS_WORDS:
+            break
+        least = level
+    top = sorted(counts.where(F.col("level") >= least).collect(), key=lambda row: (-row["count"], row.word))
     ranks = {row.word: i for i, row in enumerate(top, 1)}
     return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in RANK.items()}
 
