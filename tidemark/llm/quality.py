@@ -1,23 +1,25 @@
 """Quality rules as a short-circuit cascade.
 
-Each rule measures something in a text and rejects beyond a limit. On a sample, the
-cascade times every rule and counts what it rejects, then asks the rules with the most
+Each rule measures something in a text and rejects beyond a limit. On a sample from all parts
+of the table, the cascade times every rule and counts what it rejects, then asks the rules with the most
 rejections per second first; a document that one rule rejects is not measured by the
-next. The order changes the cost, never the verdict.
+next. The order changes the cost, never the result.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import BLANKS, word_count, words_of
+from tidemark.llm.columns import BLANKS, cut_lineage, word_count, words_of
 
 SYMBOLS = "#*$%&|<>"
+#: What decoders put for bytes they can't read, and control characters that no text holds.
+UNDECODED = "\ufffd\x00\x01\x02\x03\x04\x05\x06\x07\x08"
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -47,19 +49,20 @@ def repeated_words(df: DataFrame, text: str, name: str, live: Column, window: in
         rest = F.greatest(F.size(array) - step, F.lit(0))
         return F.zip_with(F.slice(array, 1, rest), F.slice(array, step + 1, rest), combine)
 
-    df = df.withColumn("_h", F.when(live, words_of(F.col(text))))
-    df = df.withColumn("_h", F.transform("_h", lambda w: F.xxhash64(w)))
+    h = "windows"
+    df = df.withColumn(h, F.when(live, words_of(F.col(text))))
+    df = df.withColumn(h, F.transform(h, lambda w: F.xxhash64(w)))
     step = 1
     while step < window:
-        df = df.withColumn("_h", pairs("_h", step, lambda a, b: F.xxhash64(a, b)))
+        df = df.withColumn(h, pairs(h, step, lambda a, b: F.xxhash64(a, b)))
         step *= 2
-    df = df.withColumn("_h", F.when(F.size(F.array_distinct("_h")) < F.size("_h"), F.col("_h")))
-    df = df.withColumn("_h", F.array_sort(F.transform("_h", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
-    df = df.withColumn("_h", pairs("_h", 1, lambda a, b: F.when(a.h == b.h, F.array(a.i, b.i))))
-    df = df.withColumn("_h", F.array_sort(F.array_distinct(F.flatten(F.filter("_h", lambda p: p.isNotNull())))))
-    df = df.withColumn("_h", pairs("_h", 1, lambda a, b: F.least(b - a, F.lit(window))))
-    covered = F.aggregate("_h", F.lit(window).cast("long"), lambda total, n: total + n)
-    return df.withColumn(name, F.when(live, F.coalesce(covered, F.lit(0)).cast("long"))).drop("_h")
+    df = df.withColumn(h, F.when(F.size(F.array_distinct(h)) < F.size(h), F.col(h)))
+    df = df.withColumn(h, F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i")))))
+    df = df.withColumn(h, pairs(h, 1, lambda a, b: F.when(a.h == b.h, F.array(a.i, b.i))))
+    df = df.withColumn(h, F.array_sort(F.array_distinct(F.flatten(F.filter(h, lambda p: p.isNotNull())))))
+    df = df.withColumn(h, pairs(h, 1, lambda a, b: F.least(b - a, F.lit(window))))
+    covered = F.aggregate(h, F.lit(window).cast("long"), lambda total, n: total + n)
+    return df.withColumn(name, F.when(live, F.coalesce(covered, F.lit(0)).cast("long"))).drop(h)
 
 
 @dataclass(frozen=True)
@@ -79,37 +82,52 @@ def default_rules() -> list[Rule]:
         Rule("n_symbols", _simple(lambda t: F.length(t) - _without(t, SYMBOLS)), 5 * F.col("n_symbols") > words),
         Rule("n_dup_lines", _simple(_repeated_lines), 8 * F.col("n_dup_lines") > words),
         Rule("n_repeat_words", repeated_words, 100 * F.col("n_repeat_words") > 30 * words),
+        Rule("n_digits", _simple(lambda t: F.length(t) - _without(t, "0123456789")), F.col("n_digits") > 4 * words),
+        Rule("n_undecoded", _simple(lambda t: F.length(t) - _without(t, UNDECODED)), 20 * F.col("n_undecoded") > words),
     ]
 
 
 def cheapest_first(docs: DataFrame, text: str, rules: list[Rule], sample_rows: int) -> list[Rule]:
-    """Order rules by rejections per second on at most ``sample_rows`` documents."""
-    sample = docs.select(F.col(text).alias("text")).limit(sample_rows).withColumn("n_words", word_count(F.col("text")))
-    rows = docs.sparkSession.createDataFrame(sample.collect(), sample.schema)
+    """Order rules by rejections per second on about ``sample_rows`` documents.
+
+    A rule's time is the faster of two runs, less that of a run without any rule.
+    """
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = docs.select(F.col(text).alias("text")).sample(share, seed=7)
+    rows = cut_lineage(sample.withColumn("n_words", word_count(F.col("text"))))
+
+    def timed(measured: DataFrame, rejects: Column) -> tuple[float, int]:
+        runs = []
+        for _ in range(2):
+            began = time.perf_counter()
+            rejected = measured.agg(F.count_if(rejects)).first()[0]
+            runs.append(time.perf_counter() - began)
+        return min(runs), rejected
+
+    idle, _ = timed(rows, F.length("text") < 0)
     gain = {}
     for rule in rules:
-        began = time.perf_counter()
-        measured = rule.measure(rows, "text", rule.name, F.lit(True))
-        rejected = measured.agg(F.count_if(rule.rejects)).first()[0]
-        gain[rule.name] = rejected / (time.perf_counter() - began)
+        seconds, rejected = timed(rule.measure(rows, "text", rule.name, F.lit(True)), rule.rejects)
+        gain[rule.name] = rejected / max(seconds - idle, 1e-3)
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", rules: list[Rule] | None = None, min_words: int = 20,
-                  sample_rows: int = 200, measure_all: bool = False) -> DataFrame:
-    """Add ``n_words``, each rule's measure and ``rejected_by``, null for documents to keep.
+                  sample_rows: int = 2000, complete: Collection[str] = ()) -> DataFrame:
+    """Add ``n_words``, the measures of the rules named in ``complete``, and ``rejected``, false for documents to keep.
 
-    Documents of fewer than ``min_words`` words go first, by "n_words". With ``measure_all``
-    the measures are complete; else those after the rejecting rule stay null. Null texts
+    Documents of fewer than ``min_words`` words go first. Other rules than the named ones measure only
+    documents that no rule has rejected yet, and their measures are left out. Null texts
     have no words. Every row, repeated or not, is judged by itself; other columns pass
     through, but for those with the names above, which are replaced.
     """
     rules = default_rules() if rules is None else rules
-    df = docs.withColumn("n_words", word_count(F.col(text_col)))
-    df = df.withColumn("rejected_by", F.when(F.col("n_words") < min_words, F.lit("n_words")))
+    added = ["n_words", *(rule.name for rule in rules if rule.name in complete)]
+    passed = [c for c in docs.columns if c not in (*added, "rejected")]
+    df = docs.select(F.struct(*passed).alias("row"), F.col(text_col).alias("text"), word_count(F.col(text_col)).alias("n_words"))
+    df = df.withColumn("rejected", F.col("n_words") < min_words)
     for rule in cheapest_first(docs, text_col, rules, sample_rows):
-        df = rule.measure(df, text_col, rule.name, F.lit(True) if measure_all else F.col("rejected_by").isNull())
-        df = df.withColumn("rejected_by", F.coalesce("rejected_by", F.when(rule.rejects, F.lit(rule.name))))
+        df = rule.measure(df, "text", rule.name, F.lit(True) if rule.name in complete else ~F.col("rejected"))
+        df = df.withColumn("rejected", F.col("rejected") | F.coalesce(rule.rejects, F.lit(False)))
     # A filter on an exploded column stays above the measures; pushed below, it would repeat them many times over.
-    verdict = F.explode(F.array("rejected_by")).alias("rejected_by")
-    return df.select(*(c for c in df.columns if c != "rejected_by"), verdict)
+    return df.select("row.*", *added, F.explode(F.array("rejected")).alias("rejected"))

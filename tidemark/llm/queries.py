@@ -68,10 +68,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and whether it is kept."""
-    judged = judge_quality(table(spark, data_dir, "documents"), measure_all=True)
+    measures = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(table(spark, data_dir, "documents"), complete=measures)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         failed.alias("base_failed"), (~failed & F.col("rejected_by").isNull()).alias("kept"), "rejected_by")
+    return judged.select("doc_id", "n_words", *measures, failed.alias("base_failed"),
+                         (~failed & ~F.col("rejected")).alias("kept"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
