@@ -30,7 +30,7 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects."""
-    return judge_quality(docs).where("rejected_by is null").select(docs.columns)
+    return judge_quality(docs).where("not rejected").select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
