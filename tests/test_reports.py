@@ -1,13 +1,16 @@
 """Reports compared with plain-Python statements of their definitions."""
 
 import datetime as dt
+import json
 
 import brute
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators import counts
 from tidemark.operators.audit import audit_minute_counts
 from tidemark.plans import reports
+from tidemark.sources.tables import LOG_SCHEMA
 
 
 def _log(data_dir):
@@ -167,3 +170,16 @@ def test_a_message_from_a_far_off_year_does_not_stop_the_audit(spark):
     start = F.date_format(F.from_utc_timestamp(F.to_utc_timestamp("window_start", F.current_timezone()), "UTC"), "yyyy-MM-dd HH:mm")
     assert {tuple(r) for r in found.select(start, "count", "lost").where("window_start < '2026-03-03'").limit(2).collect()} == {
         ("2026-03-02 00:02", 0, 1), ("2026-03-02 00:04", 0, 1)}
+
+
+def test_distinct_ids_need_no_fixed_space_per_minute(spark):
+    # Messages made up for the test: a busy minute, one with empty and missing ids, and one of copies.
+    ids = [(0, f"s{i % 3000}") for i in range(6000)] + [(1, ""), (1, None), (1, "a")] + [(2, None)]
+    rows = [("t", 0, n, None, json.dumps({"id": i, "msg": "", "timestamp": f"2026-01-01 00:0{minute}:00"}).encode(), None, 0)
+            for n, (minute, i) in enumerate(ids)]
+    found = counts.approx_distinct_ids_per_minute(spark.createDataFrame(rows + rows[-4:], LOG_SCHEMA))
+    busy, odd, none = sorted(found.collect(), key=lambda row: row.minute)
+    assert busy.records == 6000 and abs(busy.approx_ids - 3000) <= 150
+    assert (odd.records, odd.approx_ids, none.records, none.approx_ids) == (3, 2, 1, 0)
+    plan = found._jdf.queryExecution().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan

@@ -7,7 +7,7 @@ side before any shuffle and a hot key costs no more than a cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.payload import message_minute, with_message
@@ -17,8 +17,8 @@ from tidemark.operators.records import distinct_records, messages, timed_message
 QUANTILE_ACCURACY = 10_000
 """percentile_approx accuracy: rank error at most n / 10000."""
 
-DISTINCT_RSD = 0.01
-"""Relative standard deviation of the HyperLogLog++ distinct estimates."""
+DISTINCT_LG_K = 14
+"""Binary logarithm of the buckets of a full sketch of distinct ids; its relative standard error is below 1 %."""
 
 
 def count_by_timestamp(log: DataFrame) -> DataFrame:
@@ -27,10 +27,10 @@ def count_by_timestamp(log: DataFrame) -> DataFrame:
     return good.groupBy("timestamp").agg(F.count(F.lit(1)).alias("count"))
 
 
-def _minute_rows(log: DataFrame) -> DataFrame:
+def _minute_rows(log: DataFrame, *cols: Column) -> DataFrame:
     parsed = with_message(log).where(F.col("good"))
     parsed = parsed.withColumn("minute", message_minute(F.col("timestamp")))
-    return distinct_records(parsed.where(F.col("minute").isNotNull()), "minute")
+    return distinct_records(parsed.where(F.col("minute").isNotNull()), "minute", *cols)
 
 
 def count_per_minute(log: DataFrame) -> DataFrame:
@@ -71,11 +71,15 @@ def silent_minutes(log: DataFrame) -> DataFrame:
 
 
 def approx_distinct_ids_per_minute(log: DataFrame) -> DataFrame:
-    """Exact records and estimated distinct ids per topic and message minute."""
-    rows = timed_messages(log).withColumn("minute", F.substring("timestamp", 1, 16))
-    return rows.groupBy("topic", "minute").agg(
+    """Exact records and estimated distinct ids per topic and message minute.
+
+    A sketch holds only the ids it has seen until they are many, so memory does not grow with the number of minutes.
+    """
+    # Sketches leave out empty strings, but not their hashes.
+    sender = F.when(F.col("id").isNotNull(), F.xxhash64("id")).alias("sender")
+    return _minute_rows(log, sender).groupBy("topic", "minute").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("id", DISTINCT_RSD).alias("approx_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("sender", F.lit(DISTINCT_LG_K))).alias("approx_ids"),
     )
 
 
