@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import jobs, reports
-from tidemark.sources.tables import LOG_COLUMNS, read_log_stream
+from tidemark.sources.tables import LOG_COLUMNS, LOG_SCHEMA, read_log_stream
+from tidemark.streaming.ledger_store import LedgerStore
+from tidemark.streaming.pipeline import ResumablePipeline
 
 
 class InjectedCrash(RuntimeError):
@@ -147,3 +149,25 @@ def test_a_window_can_lose_its_rows_again(spark):
         spark.sql(record.format(n)).coalesce(1).write.mode("append").parquet(f"{work}/log")
         sizes.append(jobs.run_stream_transform(spark, read_log_stream(spark, f"{work}/log"), partitions, only_one, work).count())
     assert sizes == [6, 0]
+
+
+def test_a_payload_is_parsed_once(spark):
+    # Messages made up for the test; the second payload is deliberately broken.
+    folder = tempfile.mkdtemp(prefix="tidemark-parse-")
+    values = ['{"id":"a","msg":"m","timestamp":"2026-01-01 00:00:00"}', '{"id":', '{"id":7}']
+    rows = [("t", 0, n, None, bytearray(value, "utf-8"), None, 0) for n, value in enumerate(values)]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{folder}/log")
+    plans = []
+
+    def transform(msgs):
+        plans.append(msgs._jdf.queryExecution().withCachedData().toString())
+        return msgs.select("group_id", "offset", "id")
+
+    readers = spark.createDataFrame([("g", "t", None)], "group_id string, topic string, ended_at timestamp")
+    pipe = ResumablePipeline(spark, read_log_stream(spark, f"{folder}/log"), LedgerStore(spark, f"{folder}/ledger"), readers,
+                             spark.createDataFrame([("t", 1)], "topic string, partition_num int"), f"{folder}/work", transform)
+    pipe.run()
+    assert sorted((r.offset, r.id) for r in pipe.committed_output().collect()) == [(0, "a"), (2, "7")]
+    assert [(r.offset, r.reason) for r in spark.read.parquet(pipe.quarantine_path).collect()] == [(1, "not_json")]
+    plans = [plan for plan in plans if "InMemoryRelation" in plan]
+    assert plans and all("from_json" not in plan.split("InMemoryRelation")[0] for plan in plans)

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tidemark.functions.payload import MESSAGE_SCHEMA, with_message
+from tidemark.functions.payload import MESSAGE_SCHEMA
 from tidemark.operators.joins import bounded_broadcast
 from tidemark.operators.ledger import (
     PARTITION_KEY,
@@ -42,7 +42,7 @@ from tidemark.operators.ledger import (
     register_topics,
     seed_rows,
 )
-from tidemark.operators.records import split_quarantine
+from tidemark.operators.records import RECORD_KEY, with_status
 from tidemark.sources.tables import LOG_COLUMNS, LOG_SCHEMA
 from tidemark.streaming.ledger_store import LedgerStore
 from tidemark.workdir import path_exists
@@ -138,14 +138,15 @@ class ResumablePipeline:
         first = starts.select("commits").first()
         commits = first.commits if first else 0
         fresh = batch.join(bounded_broadcast(starts), PARTITION_KEY).where(F.col("offset") >= F.col("next_offset"))
-        rows = fresh.select(batch.columns).distinct().persist()
+        # Kept with its fields, so that a payload is parsed once, however often the batch is read.
+        rows = with_status(fresh.select(batch.columns).distinct()).drop("text", "good").persist()
         try:
-            good, bad = split_quarantine(rows)
+            bad = rows.where("status != 'ok'").select(*RECORD_KEY, F.col("status").alias("reason"), "value")
             if self.bad_payloads == "fail":
                 self._stop_at_bad(bad)
             place = f"commit={commits + 1}"
             bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/{place}")
-            msgs = with_message(good).drop("text", "good")
+            msgs = rows.where("status = 'ok'").drop("status")
             out = self.transform(msgs).join(bounded_broadcast(self.run_ids()), "group_id")
             out.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{self.output_path}/{place}")
             if self.publish is not None:
