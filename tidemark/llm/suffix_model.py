@@ -1,16 +1,18 @@
-"""Language-model scores from a probabilistic suffix tree over the characters of words.
+"""Language-model scores from probabilistic suffix trees over words and their spelling.
 
-A state of the tree is a context: the last bytes before a symbol, back to the start of the
-word at most. A longer context is kept only where its next-symbol distribution diverges
-from that of the shorter one by enough evidence, and a distribution is smoothed with the
-shorter one's. A symbol is scored in the longest kept context that fits.
+Words are scored in the longest kept context of the words before them; see
+:mod:`tidemark.llm.word_contexts`. Below that tree's root stands the probability of a word
+without any context. A word that occurs clearly more often than its spelling explains has it
+from its own count less a discount, and what these words leave goes to all others by their
+spelling. That doesn't depend on where a word stands, so each distinct word is spelled once,
+in the table of word counts.
 
-A whole word is kept by the same test: if it occurs clearly more often than its spelling
-explains, its own count less a discount gives its probability, and what the kept words leave
-goes to all others by their spelling. Since contexts end at the start of a word, each distinct
-word is scored once, in the table of word counts.
+Spelling has a suffix tree over bytes. A state is a context: the last bytes before a symbol,
+back to the start of the word at most. A longer context is kept only where its next-symbol
+distribution diverges from that of the shorter one by enough evidence, and a distribution is
+smoothed with the shorter one's.
 
-Each language has a tree and word counts of its own. A text's score is that of the mixture:
+Each language has contexts, spelling and word counts of its own. A text's score is that of the mixture:
 the probability of the text summed over languages, each weighed by its share of documents.
 """
 
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import cut_lineage
+from tidemark.llm.word_contexts import EDGE, learn_contexts, places
 from tidemark.llm.word_hashes import hash_words, texts_of_words
 
 #: Bytes of the longest context, the space before the word included.
@@ -165,10 +168,11 @@ def learn_tree(words: DataFrame, count: str) -> SuffixTree:
 
 
 def score_words(words: DataFrame, parts: int) -> tuple[DataFrame, int]:
-    """(key, n, base, m0, m1 ...) for every word, and the number of training tokens.
+    """(key, n, base, n0, n1 ..., m0, m1 ...) for every word, and the number of training tokens.
 
     ``key`` is the word's hash, 0 for the end of a text; ``base`` the log10 probability by
-    counts alone; the others those of the languages' models.
+    counts alone; n0 and so on are the languages' counts, m0 and so on the log10 probabilities
+    by their models, without a context.
     """
     n = sum((F.col(f"n{k}") for k in range(parts)), F.lit(0))
     *sizes, distinct = words.agg(*(F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in range(parts)), F.count_if(n > 0)).first()
@@ -201,7 +205,7 @@ def score_words(words: DataFrame, parts: int) -> tuple[DataFrame, int]:
         models.append(F.when(keep[k], F.log10(own[k])).otherwise(
             F.col(f"s{k}") + F.log10(F.lit(max(rest, 1e-9)))).alias(f"m{k}"))
     base = F.log10((n + 0.1) / F.lit(tokens + 0.1 * (distinct + 1)))
-    return spelled.select("key", n.alias("n"), base.alias("base"), *models), tokens
+    return spelled.select("key", n.alias("n"), base.alias("base"), *(f"n{k}" for k in range(parts)), *models), tokens
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -215,7 +219,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     columns are left out.
 
     Counts come from all training texts. Scores of frequent words are sent to every task,
-    in number at most 1 / ``FREQUENT``; occurrences of all other words are joined.
+    in number at most 1 / ``FREQUENT``, and so is the tree of contexts; occurrences of all
+    other words are joined.
     """
     spark = docs.sparkSession
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(0)) % 10 == 0
@@ -237,19 +242,23 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     table, tokens = score_words(cut_lineage(count_words(texts.select("id", "text", "part"), parts)), parts)
     often = table.where((F.col("n") >= FREQUENT * tokens) & (F.col("n") > 0) | (F.col("key") == 0)).toPandas()
     often = often.sort_values("key")
+    tree = learn_contexts(texts.where("part >= 0"), often, parts, tokens)
     names = ["base", *(f"m{k}" for k in range(parts))]
     frequent = spark.sparkContext.broadcast(
-        (often["key"].to_numpy(), often[names].to_numpy(), (often["n"] > 0).to_numpy().astype(np.int64)))
+        (often["key"].to_numpy(), often[names].to_numpy(), (often["n"] > 0).to_numpy().astype(np.int64),
+         places(tree.words, often["key"].to_numpy()), tree))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each rarer word of a text; its first row also carries the sums over the others."""
-        keys, scores, seen = frequent.value
+        """A row for each rarer word of a text; its first row also carries the sums over the others and over all contexts."""
+        keys, scores, seen, numbers, tree = frequent.value
         for batch in batches:
             row, key, tokens, known, sums = [], [], [], [], []
             for i, own in texts_of_words(batch.column(1), lower=True):
-                own = np.append(own.astype(np.int64), 0)  # the end
+                own = np.concatenate([EDGE, own.view(np.int64), EDGE])
                 at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
                 hit = keys[at] == own
+                gained = tree.gains(np.where(hit, numbers[at], 0)).sum(axis=0)
+                own, at, hit = own[1:], at[1:], hit[1:]  # the start is no token
                 rare = own[~hit]
                 if not len(rare):
                     rare = np.array([i + 1])  # meets no word, and so carries the sums alone
@@ -258,7 +267,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 rest = [None] * (len(rare) - 1)
                 tokens += [len(own), *rest]
                 known += [int(seen[at[hit]].sum()), *rest]
-                sums += [scores[at[hit]].sum(axis=0).tolist(), *rest]
+                sums += [(scores[at[hit]].sum(axis=0) + np.append(0, gained)).tolist(), *rest]
             rows = pa.array(np.concatenate(row) if row else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(rows), batch.column(2).take(rows),
