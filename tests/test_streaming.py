@@ -2,6 +2,7 @@
 
 import shutil
 import tempfile
+from pathlib import Path
 
 import brute
 import pytest
@@ -76,6 +77,14 @@ def test_windowed_count_job_counts_resumed_records(spark, data_root):
     assert got.agg(F.sum("count")).first()[0] == 6 * n
 
 
+def test_text_folders_are_written_by_many_tasks(spark, data_root):
+    work = Path(tempfile.mkdtemp(prefix="tidemark-text-"))
+    got = jobs.run_windowed_count_job(spark, f"{data_root}/sf0.001", str(work))
+    files = list(work.glob("text/group_id=*/batch_time_ms=*/part-*"))
+    assert len({file.parent for file in files}) == len(files) == got.select("group_id", "batch_time_ms").distinct().count()
+    assert len({file.name.split("-")[1] for file in files}) > 4
+
+
 def test_a_log_exported_twice_counts_once(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     twice = _split_log(spark, data_dir)

@@ -80,6 +80,8 @@ def run_windowed_count_job(spark: SparkSession, data_dir: str, work: str, **kw)
     totals lie in blocks of an hour, so a batch reads only the hours it adds to.
     """
     totals = BlockTable(spark, f"{work}/window_totals", "block long, group_id string, batch_time_ms long, timestamp string, count long")
+    # Most of the writing is making folders, not rows. Without a number, Spark would join small partitions into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write_text(slices: DataFrame, commits: int) -> None:
         changes = window_counts(slices).withColumn("block", F.expr("batch_time_ms div 3600000"))
@@ -88,7 +90,7 @@ def run_windowed_count_job(spark: SparkSession, data_dir: str, work: str, **kw)
         line = F.format_string("(%s,%d)", F.coalesce(F.col("timestamp"), F.lit("null")), F.col("count"))
         (totals.read(commits + 1, blocks).join(touched, ["group_id", "batch_time_ms"], "left_semi")
          .select("group_id", "batch_time_ms", line.alias("value"))
-         .repartition("group_id", "batch_time_ms").write.mode("overwrite")
+         .repartition(tasks, "group_id", "batch_time_ms").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("group_id", "batch_time_ms").text(f"{work}/text"))
 

@@ -64,6 +64,8 @@ def publish_live(stream: DataFrame, work: str, available_now: bool = False) -> S
     topic, seen = OutputTopic(spark, f"{work}/out_topic", owner="topic"), SeenOffsets(spark, f"{work}/seen")
     minutes = BlockTable(spark, f"{work}/minute_totals", "block long, topic string, minute string, count long")
     windows = BlockTable(spark, f"{work}/window_totals", "block long, batch_time_ms long, timestamp string, count long")
+    # Most of the writing is making folders, not rows. Without a number, Spark would join small partitions into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def changed(totals: BlockTable, changes: DataFrame, batch_id: int, keys: list[str], unit: list[str]) -> DataFrame:
         """Add ``changes`` to the totals; returns the new totals of every ``unit`` they touch."""
@@ -78,7 +80,7 @@ def publish_live(stream: DataFrame, work: str, available_now: bool = False) -> S
             counts = counts.withColumn("block", F.expr("batch_time_ms div 3600000"))
             line = F.format_string("(%s,%d)", F.coalesce("timestamp", F.lit("null")), F.col("count"))
             changed(windows, counts, batch_id, ["batch_time_ms", "timestamp"], ["batch_time_ms"]).select(
-                "batch_time_ms", line.alias("value")).repartition("batch_time_ms").write.mode(
+                "batch_time_ms", line.alias("value")).repartition(tasks, "batch_time_ms").write.mode(
                 "overwrite").partitionBy("batch_time_ms").text(f"{work}/text/{place}")
             keys = ["topic", "minute"]
             topic.publish(changed(minutes, minute_changes(records, "topic"), batch_id, keys, keys), batch_id)
